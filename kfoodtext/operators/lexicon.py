@@ -14,7 +14,7 @@ big side is never shuffled for matching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kfoodtext.functions.text import normalize_term, strip_unicode_space
@@ -88,18 +88,18 @@ def lexicon_quality_report(entries: DataFrame) -> DataFrame:
     )
 
 
-def annotate_tokens(elements: DataFrame, lexicon: DataFrame) -> DataFrame:
+def annotate_tokens(elements: DataFrame, lexicon: DataFrame, dedupe: bool = True) -> DataFrame:
     """Label elements whose whole normalised token is a non-empty term.
 
     ``elements``: ``uid, pos, token, tag``. Output: one row per distinct
-    ``(uid, pos, token, tag)`` with ``term`` and ``category``.
+    ``(uid, pos, token, tag)`` with ``term`` and ``category`` (term and
+    category follow from the token, so a plain ``distinct`` merges repeats).
+    Only matching elements are shuffled. ``dedupe=False`` keeps repeats, as
+    a stream that appends must.
     """
     keyed = elements.withColumn("term", normalize_term(F.col("token"))).where(F.col("term") != "")
-    return (
-        keyed.join(matchable(lexicon), "term")
-        .select("uid", "pos", "token", "tag", "term", "category")
-        .dropDuplicates(["uid", "pos", "token", "tag"])
-    )
+    matches = keyed.join(matchable(lexicon), "term").select("uid", "pos", "token", "tag", "term", "category")
+    return matches.distinct() if dedupe else matches
 
 
 def candidate_spans(df: DataFrame, tokens_col: str, max_tokens: int = DEFAULT_MAX_TOKENS,
@@ -167,3 +167,63 @@ def with_category_group(matches: DataFrame) -> DataFrame:
         .when(cat.isin(*PLACE_CATEGORIES), F.lit("place"))
     )
     return matches.withColumn("grp", grp)
+
+
+# --- matching inside each row, for streams ------------------------------------
+
+
+def lexicon_map(lexicon: DataFrame, max_terms: int = 500_000) -> Column:
+    """The matchable lexicon as a ``map<term, category>`` literal column.
+
+    The lexicon is counted first and refused above ``max_terms``, so the
+    literal that every task receives has a proven bound.
+    """
+    terms = matchable(lexicon)
+    n = terms.count()
+    if n > max_terms:
+        raise ValueError(f"lexicon has {n} terms, more than the {max_terms} allowed in a map column")
+    rows = terms.collect()
+    return F.map_from_arrays(
+        F.lit([r["term"] for r in rows]).cast("array<string>"),
+        F.lit([r["category"] for r in rows]).cast("array<string>"),
+    )
+
+
+def with_row_matches(df: DataFrame, tokens_col: str, lex_map: Column, max_tokens: int = DEFAULT_MAX_TOKENS,
+                     out_col: str = "matches") -> DataFrame:
+    """Add the longest lexicon match at each start of a row's tokens, computed in the row.
+
+    ``out_col`` is ``array<struct<pos, n_tokens, term, category>>`` with the
+    same matches as :func:`phrase_matches`, without a join or shuffle, so it
+    can run inside a stream before a stateful aggregation.
+    """
+    staged = df.withColumn("_norm", F.transform(F.col(tokens_col), normalize_term))
+    size = F.size("_norm")
+
+    def best_at(i):
+        lengths = F.sequence(F.least(F.lit(max_tokens), size - i), F.lit(1), F.lit(-1))
+        cands = F.transform(
+            lengths,
+            lambda n: F.struct(
+                i.cast("int").alias("pos"),
+                n.cast("int").alias("n_tokens"),
+                F.array_join(F.slice("_norm", i + 1, n), "").alias("term"),
+                (F.element_at("_norm", i + n) != "").alias("ends_ok"),
+            ),
+        )
+        hits = F.filter(cands, lambda c: c["ends_ok"] & F.try_element_at(lex_map, c["term"]).isNotNull())
+        first = F.element_at(hits, 1)
+        return F.when(
+            F.size(hits) > 0,
+            F.struct(
+                first["pos"].alias("pos"),
+                first["n_tokens"].alias("n_tokens"),
+                first["term"].alias("term"),
+                F.try_element_at(lex_map, first["term"]).alias("category"),
+            ),
+        )
+
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))),
+                      lambda i: (i < size) & (F.element_at("_norm", i + 1) != ""))
+    matches = F.filter(F.transform(starts, best_at), lambda m: m.isNotNull())
+    return staged.withColumn(out_col, matches).drop("_norm")

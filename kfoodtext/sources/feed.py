@@ -49,8 +49,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     not start an extra line.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(base_name(F.col("_metadata.file_path")).alias("file_name"), "value")
     )
     return _explode_file_lines(files)

@@ -17,7 +17,7 @@ def read_lexicon_tsv(spark: SparkSession, path: str) -> DataFrame:
     each file is joined back to its lines on the file path, so columns may come
     in any order.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), "value"
     )
     lines = files.select(
