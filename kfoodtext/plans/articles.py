@@ -131,3 +131,15 @@ def top_nouns_per_media(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
         .where(F.col("rank") <= k)
         .select("media", F.col("rank").cast("int"), "token", "n")
     )
+
+
+def story_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories: connected components of keys sharing a url or an identical body."""
+    return art.story_clusters(news_articles(spark, tables_dir))
+
+
+def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of keys whose bodies are nearly identical by shingle overlap."""
+    from kfoodtext.operators.similarity import near_duplicate_pairs
+
+    return near_duplicate_pairs(news_articles(spark, tables_dir))

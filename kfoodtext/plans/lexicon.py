@@ -143,3 +143,26 @@ def media_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         articles(spark, tables_dir), body_mentions(spark, tables_dir), lexicon(spark, tables_dir)
     )
 
+
+
+def term_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicon terms ranked by PageRank over their article co-mention graph.
+
+    Edge weight between two terms: the uids matching both. Pairs are built
+    from distinct (uid, term) rows, so a uid adds at most |terms|^2 edges, a
+    bound set by the lexicon.
+    """
+    from pyspark.sql import functions as F
+
+    from kfoodtext.operators.graph import pagerank
+
+    matches = tagged_matches(spark, tables_dir)
+    per_uid = matches.select("uid", "term").distinct()
+    a = per_uid.select("uid", F.col("term").alias("src"))
+    b = per_uid.select("uid", F.col("term").alias("dst"))
+    weights = a.join(b, "uid").where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
+        F.count(F.lit(1)).cast("double").alias("w")
+    )
+    terms = matches.groupBy("term").agg(F.first("category").alias("category"))
+    ranks = pagerank(weights, terms.select(F.col("term").alias("node")))
+    return ranks.join(terms, ranks["node"] == terms["term"]).select("term", "category", "rank")
