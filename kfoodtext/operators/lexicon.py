@@ -14,6 +14,8 @@ big side is never shuffled for matching.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,58 +174,77 @@ def with_category_group(matches: DataFrame) -> DataFrame:
 # --- matching inside each row, for streams ------------------------------------
 
 
-def lexicon_map(lexicon: DataFrame, max_terms: int = 500_000) -> Column:
-    """The matchable lexicon as a ``map<term, category>`` literal column.
+def lexicon_lookup(lexicon: DataFrame, max_terms: int = 500_000) -> Callable[[Column], Column]:
+    """A function from a term column to its category, built from the matchable lexicon.
 
     The lexicon is counted first and refused above ``max_terms``, so the
-    literal that every task receives has a proven bound.
+    literal sets every task receives have a proven bound. Each category's
+    terms become one ``isin`` set, which Spark evaluates as a hash set, so a
+    lookup costs the same for ten terms or a million.
     """
     terms = matchable(lexicon)
     n = terms.count()
     if n > max_terms:
-        raise ValueError(f"lexicon has {n} terms, more than the {max_terms} allowed in a map column")
-    rows = terms.collect()
-    return F.map_from_arrays(
-        F.lit([r["term"] for r in rows]).cast("array<string>"),
-        F.lit([r["category"] for r in rows]).cast("array<string>"),
-    )
+        raise ValueError(f"lexicon has {n} terms, more than the {max_terms} allowed in a literal lookup")
+    by_category: dict[str, list[str]] = {}
+    for r in terms.collect():
+        by_category.setdefault(r["category"], []).append(r["term"])
+
+    def lookup(term: Column) -> Column:
+        expr = F.lit(None).cast("string")
+        for category in sorted(by_category, reverse=True):
+            expr = F.when(term.isin(*by_category[category]), F.lit(category)).otherwise(expr)
+        return expr
+
+    return lookup
+
 
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
-def with_row_matches(df: DataFrame, tokens_col: str, lex_map: Column, max_tokens: int = DEFAULT_MAX_TOKENS,
-                     out_col: str = "matches") -> DataFrame:
+    Catalyst may inline a column into every place that uses it; binding it
+    as the argument of a one-element ``transform`` keeps one evaluation.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def with_row_matches(df: DataFrame, tokens_col: str, lookup: Callable[[Column], Column],
+                     max_tokens: int = DEFAULT_MAX_TOKENS, out_col: str = "matches") -> DataFrame:
     """Add the longest lexicon match at each start of a row's tokens, computed in the row.
 
     ``out_col`` is ``array<struct<pos, n_tokens, term, category>>`` with the
-    same matches as :func:`phrase_matches`, without a join or shuffle, so it
-    can run inside a stream before a stateful aggregation.
+    same matches as :func:`phrase_matches` for one list, without a join or
+    shuffle, so it can run inside a stream before a stateful aggregation.
+    ``lookup`` comes from :func:`lexicon_lookup`.
     """
-    staged = df.withColumn("_norm", F.transform(F.col(tokens_col), normalize_term))
-    size = F.size("_norm")
 
-    def best_at(i):
-        lengths = F.sequence(F.least(F.lit(max_tokens), size - i), F.lit(1), F.lit(-1))
-        cands = F.transform(
-            lengths,
-            lambda n: F.struct(
-                i.cast("int").alias("pos"),
-                n.cast("int").alias("n_tokens"),
-                F.array_join(F.slice("_norm", i + 1, n), "").alias("term"),
-                (F.element_at("_norm", i + n) != "").alias("ends_ok"),
-            ),
-        )
-        hits = F.filter(cands, lambda c: c["ends_ok"] & F.try_element_at(lex_map, c["term"]).isNotNull())
-        first = F.element_at(hits, 1)
-        return F.when(
-            F.size(hits) > 0,
-            F.struct(
-                first["pos"].alias("pos"),
-                first["n_tokens"].alias("n_tokens"),
-                first["term"].alias("term"),
-                F.try_element_at(lex_map, first["term"]).alias("category"),
-            ),
-        )
+    def matches_of(norm: Column) -> Column:
+        size = F.size(norm)
+
+        def best_at(i):
+            lengths = F.sequence(F.least(F.lit(max_tokens), size - i), F.lit(1), F.lit(-1))
+            cands = F.filter(
+                F.transform(
+                    lengths,
+                    lambda n: F.struct(
+                        i.cast("int").alias("pos"),
+                        n.cast("int").alias("n_tokens"),
+                        F.array_join(F.slice(norm, i + 1, n), "").alias("term"),
+                        (F.element_at(norm, i + n) != "").alias("ends_ok"),
+                    ),
+                ),
+                lambda c: c["ends_ok"],
+            )
+            labelled = F.transform(
+                cands,
+                lambda c: F.struct(c["pos"].alias("pos"), c["n_tokens"].alias("n_tokens"), c["term"].alias("term"),
+                                   lookup(c["term"]).alias("category")),
+            )
+            return F.try_element_at(F.filter(labelled, lambda c: c["category"].isNotNull()), F.lit(1))
+
+        starts = F.filter(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))),
+                          lambda i: (i < size) & (F.element_at(norm, i + 1) != ""))
+        return F.filter(F.transform(starts, best_at), lambda m: m.isNotNull())
 
-    starts = F.filter(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))),
-                      lambda i: (i < size) & (F.element_at("_norm", i + 1) != ""))
-    matches = F.filter(F.transform(starts, best_at), lambda m: m.isNotNull())
-    return staged.withColumn(out_col, matches).drop("_norm")
+    norm = F.transform(F.col(tokens_col), normalize_term)
+    return df.withColumn(out_col, _bind(norm, matches_of))

@@ -18,18 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kfoodtext.functions.tagging import rule_tokens
 from kfoodtext.functions.text import utc_hour_start
-from kfoodtext.operators.lexicon import lexicon_map, with_row_matches
+from kfoodtext.operators.lexicon import lexicon_lookup, with_row_matches
 from kfoodtext.streaming.articles import article_stream
 from kfoodtext.streaming.sinks import read_batches, write_batch
 
 
-def hourly_category_counts(articles: DataFrame, lex_map) -> DataFrame:
+def hourly_category_counts(articles: DataFrame, lookup) -> DataFrame:
     """Per (UTC hour, category): ``n_mentions`` and ``n_rows``; works on a batch or a stream."""
     rows = articles.where(F.col("datetime").isNotNull()).select(
         utc_hour_start(F.col("datetime")).alias("window_start"),
         rule_tokens(F.col("content")).alias("tokens"),
     )
-    matched = with_row_matches(rows, "tokens", lex_map).select("window_start", "matches")
+    matched = with_row_matches(rows, "tokens", lookup).select("window_start", "matches")
     per_row = matched.select(
         "window_start",
         "matches",
@@ -48,7 +48,7 @@ def start_hourly_category_stream(spark: SparkSession, source_dir: str, lexicon:
                                  checkpoint_dir: str, files_per_batch: int = 100, available_now: bool = False,
                                  processing_time: str = "1 minute") -> StreamingQuery:
     """Start the hourly counts over article rows landing in ``source_dir``."""
-    counts = hourly_category_counts(article_stream(spark, source_dir, files_per_batch), lexicon_map(lexicon))
+    counts = hourly_category_counts(article_stream(spark, source_dir, files_per_batch), lexicon_lookup(lexicon))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
