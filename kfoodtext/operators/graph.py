@@ -103,31 +103,31 @@ def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: f
 
 def _pagerank_distributed(weights: DataFrame, node_rows: DataFrame, n: int, damping: float, tol: float,
                           max_rounds: int, rounds_per_checkpoint: int) -> DataFrame:
+    """Distributed rounds; each round's ranks refer to the previous ranks once,
+    so the plan grows by one step per round and is cut at every checkpoint."""
     out_w = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
     transitions = _checkpoint(
         weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
     )
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = _checkpoint(
-        node_rows.join(has_out, "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
-    )
+    dangling_nodes = _checkpoint(node_rows.join(out_w.select(F.col("src").alias("node")), "node", "left_anti"))
+    ranks = _checkpoint(node_rows.select("node", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     for round_no in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        dangling = ranks.join(dangling_nodes, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         inflow = (
-            transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+            transitions.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("src_rank")), "src")
+            .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("src_rank") * F.col("p")).alias("inflow"))
         )
-        nxt = ranks.join(inflow, ranks["node"] == inflow["dst"], "left").select(
-            "node", "has_out",
-            (F.lit(base) + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            ranks["rank"].alias("prev"),
+        nxt = node_rows.join(inflow, "node", "left").select(
+            "node", (F.lit(base) + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         )
         nxt = _checkpoint(nxt) if round_no % rounds_per_checkpoint == 0 else nxt.cache()
-        delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        delta = (
+            nxt.join(ranks.select("node", F.col("rank").alias("prev")), "node")
+            .agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        )
         ranks.unpersist()
-        ranks = nxt.drop("prev")
+        ranks = nxt
         if delta < tol:
             break
     return ranks.select("node", "rank")

@@ -64,3 +64,33 @@ def unmatched_frequent_nouns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 nouns in most uids that are not lexicon terms: candidates to add."""
     lex = build_lexicon(lexicon_entries(read_table(spark, tables_dir, "lexicon_entries")))
     return corpus.unmatched_frequent_nouns(distinct_lists(spark, tables_dir), lex)
+
+
+# Reference SQL (DuckDB, tables as views of the same names) over distinct tag lists.
+TAG_FREQUENCY_SQL = """
+WITH lists AS (SELECT DISTINCT uid, tags FROM tagged_articles),
+     elements AS (SELECT uid, unnest(tags) AS e FROM lists)
+SELECT struct_extract(e, '_2') AS tag, count(*) AS n_tokens, count(DISTINCT uid) AS n_uids
+FROM elements GROUP BY 1
+"""
+
+TOKEN_TAG_FREQUENCY_SQL = """
+WITH lists AS (SELECT DISTINCT uid, tags FROM tagged_articles),
+     elements AS (SELECT uid, unnest(tags) AS e FROM lists)
+SELECT struct_extract(e, '_1') AS token, struct_extract(e, '_2') AS tag, count(*) AS n, count(DISTINCT uid) AS n_uids
+FROM elements GROUP BY 1, 2
+"""
+
+BIGRAM_COUNTS_SQL = """
+WITH lists AS (SELECT DISTINCT uid, tags FROM tagged_articles),
+     starts AS (SELECT tags, unnest(generate_series(1, len(tags) - 1)) AS i FROM lists WHERE len(tags) >= 2)
+SELECT struct_extract(tags[i], '_1') AS first, struct_extract(tags[i + 1], '_1') AS second, count(*) AS n
+FROM starts GROUP BY 1, 2
+"""
+
+TAG_TRANSITION_COUNTS_SQL = """
+WITH lists AS (SELECT DISTINCT uid, tags FROM tagged_articles),
+     starts AS (SELECT tags, unnest(generate_series(1, len(tags) - 1)) AS i FROM lists WHERE len(tags) >= 2)
+SELECT struct_extract(tags[i], '_2') AS prev_tag, struct_extract(tags[i + 1], '_2') AS next_tag, count(*) AS n
+FROM starts GROUP BY 1, 2
+"""

@@ -166,3 +166,29 @@ def term_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = matches.groupBy("term").agg(F.first("category").alias("category"))
     ranks = pagerank(weights, terms.select(F.col("term").alias("node")))
     return ranks.join(terms, ranks["node"] == terms["term"]).select("term", "category", "rank")
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for the lexicon.
+_STRIP = (
+    "'^[\\t-\\r\\x{1c}-\\x{1f} \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+"
+    "|[\\t-\\r\\x{1c}-\\x{1f} \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$'"
+)
+
+BUILD_LEXICON_SQL = f"""
+WITH e AS (
+  SELECT regexp_replace(word, '[^가-힣a-zA-Z]+', '', 'g') AS term,
+         regexp_replace(category, {_STRIP}, '', 'g') AS category, ordinal
+  FROM lexicon_entries)
+SELECT term, arg_max(category, ordinal) AS category, CAST(max(ordinal) AS INTEGER) AS ordinal
+FROM e GROUP BY term
+"""
+
+LEXICON_CONFLICTS_SQL = f"""
+WITH e AS (
+  SELECT regexp_replace(word, '[^가-힣a-zA-Z]+', '', 'g') AS term,
+         regexp_replace(category, {_STRIP}, '', 'g') AS category, ordinal
+  FROM lexicon_entries)
+SELECT term, list_sort(list(DISTINCT category)) AS categories, arg_max(category, ordinal) AS winner,
+       count(*) AS n_rows
+FROM e GROUP BY term HAVING count(DISTINCT category) > 1
+"""

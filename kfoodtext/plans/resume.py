@@ -43,7 +43,12 @@ def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _read_small_file(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    fs, p = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def _file_sizes(spark: SparkSession, files: list[str]) -> list[int]:

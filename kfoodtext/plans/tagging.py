@@ -164,3 +164,17 @@ def articles_missing_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_tagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag-table keys that match no article."""
     return orphan_rows(tagged_articles(spark, tables_dir), news_articles(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views of the same names) for key checks.
+ARTICLES_MISSING_TAGS_SQL = """
+SELECT uid, count(*) AS n_rows FROM news_articles
+WHERE uid NOT IN (SELECT uid FROM tagged_articles)
+GROUP BY uid
+"""
+
+ORPHAN_TAGGED_ROWS_SQL = """
+SELECT uid, count(*) AS n_rows, sum(len(tags)) AS n_tokens FROM tagged_articles
+WHERE uid NOT IN (SELECT uid FROM news_articles)
+GROUP BY uid
+"""
