@@ -34,9 +34,13 @@ def body_shingle_hashes(articles: DataFrame, k: int = 5) -> tuple[DataFrame, Dat
     rows = rows.where(F.length("body") >= k).select("uid", "body", F.sha2("body", 256).alias("body_hash"))
     uid_bodies = rows.select("uid", "body_hash").distinct()
     bodies = rows.select("body_hash", "body").distinct()
-    starts = F.sequence(F.lit(1), F.length("body") - (k - 1))
+    # A look-ahead captures the k characters at each position and the match
+    # then consumes one whole character, so every overlapping window comes out
+    # in one linear pass; indexing code points one window at a time would
+    # rescan the text from its start for every window.
+    windows = F.regexp_extract_all("body", F.lit(f"(?s)(?=(.{{{k}}}))."), 1)
     shingles = bodies.select(
-        "body_hash", F.explode(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring("body", i, k))))).alias("h")
+        "body_hash", F.explode(F.array_distinct(F.transform(windows, lambda w: F.xxhash64(w)))).alias("h")
     )
     return uid_bodies, shingles
 
@@ -66,7 +70,8 @@ def candidate_pairs(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
 
 def exact_jaccard(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """``a, b, similarity`` for each candidate, from the two bodies' shingle hash sets."""
-    sets = shingles.groupBy("body_hash").agg(F.collect_set("h").alias("hs"))
+    involved = pairs.select(F.col("a").alias("body_hash")).union(pairs.select(F.col("b").alias("body_hash"))).distinct()
+    sets = shingles.join(involved, "body_hash", "left_semi").groupBy("body_hash").agg(F.collect_set("h").alias("hs"))
     a = sets.select(F.col("body_hash").alias("a"), F.col("hs").alias("ha"))
     b = sets.select(F.col("body_hash").alias("b"), F.col("hs").alias("hb"))
     joined = pairs.join(a, "a").join(b, "b")

@@ -9,7 +9,7 @@ from kfoodtext.functions.tagging import rule_tokens
 from kfoodtext.operators import articles as art
 from kfoodtext.operators.tagging import with_rule_tags
 from kfoodtext.operators.words import text_word_count
-from kfoodtext.session import new_run_dir
+from kfoodtext.session import new_run_dir, spread
 from kfoodtext.sources.sinks import write_parquet_replace
 from kfoodtext.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def content_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _media_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return news_articles(spark, tables_dir).select("media", rule_tokens(F.col("content")).alias("tokens"))
+    return spread(news_articles(spark, tables_dir)).select("media", rule_tokens(F.col("content")).alias("tokens"))
 
 
 def distinct_tokens_per_media(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def distinct_tokens_per_media_approx(spark: SparkSession, tables_dir: str, rsd:
 
 def top_nouns_per_media(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Per outlet, the ``k`` most frequent common nouns (NNG) by the built-in rules."""
-    tags = with_rule_tags(news_articles(spark, tables_dir).select("media", "content"))
+    tags = with_rule_tags(spread(news_articles(spark, tables_dir).select("media", "content")))
     nouns = tags.select("media", F.explode(F.filter("tags", lambda t: t["tag"] == "NNG")).alias("t")).select(
         "media", F.col("t.token").alias("token")
     )
@@ -142,4 +142,4 @@ def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of keys whose bodies are nearly identical by shingle overlap."""
     from kfoodtext.operators.similarity import near_duplicate_pairs
 
-    return near_duplicate_pairs(news_articles(spark, tables_dir))
+    return near_duplicate_pairs(spread(news_articles(spark, tables_dir)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kfoodtext.operators import learn
 from kfoodtext.operators.lexicon import build_lexicon
 from kfoodtext.operators.tagging import tag_articles
+from kfoodtext.session import spread
 from kfoodtext.sources.lexicon import lexicon_entries
 from kfoodtext.sources.tables import read_table
 from kfoodtext.sources.tagged import distinct_tag_lists, normalize_tag_table
@@ -18,7 +19,7 @@ def _lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_taggers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agreement between the built-in rules and the analyser, per article and per tag."""
-    rules = distinct_tag_lists(tag_articles(read_table(spark, tables_dir, "news_articles")))
+    rules = distinct_tag_lists(tag_articles(spread(read_table(spark, tables_dir, "news_articles"))))
     return learn.compare_taggers(rules, _lists(spark, tables_dir))
 
 
@@ -29,7 +30,7 @@ def learned_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     built-in rule tag. One row per distinct (uid, body): ``uid, tags``.
     """
     model = learn.train_lookup_tagger(_lists(spark, tables_dir))
-    articles = read_table(spark, tables_dir, "news_articles").select("uid", "content")
+    articles = spread(read_table(spark, tables_dir, "news_articles").select("uid", "content"))
     return learn.tag_texts_with_model(articles, model)
 
 

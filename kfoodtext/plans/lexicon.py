@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kfoodtext.operators import lexicon as lex
 from kfoodtext.operators import mentions as men
 from kfoodtext.operators.tagging import with_rule_tags
+from kfoodtext.session import spread, work_root
 from kfoodtext.sources.lexicon import lexicon_entries as select_entries
 from kfoodtext.sources.tables import read_table
 from kfoodtext.sources.tagged import normalize_tag_table, tag_elements
@@ -30,12 +31,12 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tagged_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrase matches over the analyser's tag table, one per (uid, pos)."""
-    return lex.phrase_matches(tagged(spark, tables_dir), lexicon(spark, tables_dir))
+    return lex.phrase_matches(spread(tagged(spark, tables_dir)), lexicon(spark, tables_dir))
 
 
 def body_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrase matches over article bodies tagged by the built-in rules, one per distinct row and start."""
-    return men.article_mentions(articles(spark, tables_dir), lexicon(spark, tables_dir))
+    return men.article_mentions(spread(articles(spark, tables_dir)), lexicon(spark, tables_dir))
 
 
 # --- the lexicon itself -----------------------------------------------------------
@@ -62,7 +63,7 @@ def lexicon_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def annotate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each analyser token that is a whole lexicon term."""
-    return lex.annotate_tokens(tag_elements(tagged(spark, tables_dir)), lexicon(spark, tables_dir))
+    return lex.annotate_tokens(tag_elements(spread(tagged(spark, tables_dir))), lexicon(spark, tables_dir))
 
 
 def annotate_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def annotate_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def annotate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag article bodies by the built-in rules and label tokens that are lexicon terms."""
-    tags = with_rule_tags(articles(spark, tables_dir).select("uid", "content")).select("uid", "tags")
+    tags = with_rule_tags(spread(articles(spark, tables_dir).select("uid", "content"))).select("uid", "tags")
     return lex.annotate_tokens(tag_elements(tags), lexicon(spark, tables_dir))
 
 
@@ -156,7 +157,12 @@ def term_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     from kfoodtext.operators.graph import pagerank
 
-    matches = tagged_matches(spark, tables_dir)
+    # The matches feed the node count, the edge count and the ranks; they are
+    # written once to the checkpoint folder (they are far smaller than the
+    # corpus) instead of being recomputed for each.
+    matches = tagged_matches(spark, tables_dir).select("uid", "term", "category").distinct()
+    work_root(spark)
+    matches = matches.checkpoint(eager=True)
     per_uid = matches.select("uid", "term").distinct()
     a = per_uid.select("uid", F.col("term").alias("src"))
     b = per_uid.select("uid", F.col("term").alias("dst"))

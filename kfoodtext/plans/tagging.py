@@ -18,7 +18,7 @@ from kfoodtext.operators.tagging import (
 from kfoodtext.operators.tagging import tag_articles as rule_tag_articles
 from kfoodtext.operators.words import word_count
 from kfoodtext.plans.resume import run_in_units
-from kfoodtext.session import new_run_dir
+from kfoodtext.session import new_run_dir, spread
 from kfoodtext.sources.sinks import write_parquet_replace, write_text_lines
 from kfoodtext.sources.tables import read_table, table_path
 from kfoodtext.sources.tagged import normalize_tag_table, tag_elements
@@ -37,7 +37,7 @@ def tagged_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_tag_job(spark: SparkSession, articles_path: str, tags_path: str) -> None:
     """Read the Parquet article table, tag by the built-in rules, replace the tag table."""
-    write_parquet_replace(rule_tag_articles(spark.read.parquet(articles_path)), tags_path)
+    write_parquet_replace(rule_tag_articles(spread(spark.read.parquet(articles_path))), tags_path)
 
 
 def tag_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,10 +55,9 @@ def tag_articles_analyser(spark: SparkSession, tables_dir: str, factory=RuleAnal
     :func:`kfoodtext.operators.tagging.mecab_factory` gives MeCab where it is
     installed.
     """
-    articles = news_articles(spark, tables_dir)
-    parallelism = spark.sparkContext.defaultParallelism
+    articles = spread(news_articles(spark, tables_dir))
     out = new_run_dir(spark, "tag_analyser") + "/tagged_articles.parquet"
-    write_parquet_replace(tag_with_analyser(articles, factory, partitions=parallelism), out)
+    write_parquet_replace(tag_with_analyser(articles, factory), out)
     return spark.read.parquet(out)
 
 
@@ -94,7 +93,7 @@ def tag_articles_resume(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def article_tagged_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article row, its tagged text line by the built-in rules: ``uid, line``."""
-    return render_tagged_text(rule_tag_articles(news_articles(spark, tables_dir)))
+    return render_tagged_text(rule_tag_articles(spread(news_articles(spark, tables_dir))))
 
 
 def run_export_job(spark: SparkSession, tags_path: str, text_path: str, pattern: str | None = None) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -69,3 +69,18 @@ def ship_library_by_value() -> None:
     import kfoodtext
 
     cloudpickle.register_pickle_by_value(kfoodtext)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over the cluster's cores before heavy per-row work.
+
+    A small input read from one or two files arrives in few partitions and
+    would keep most cores idle; such an input is dealt round-robin into as
+    many partitions as the cluster has cores. An input that already has that
+    many partitions, as any large one does, is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
