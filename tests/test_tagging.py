@@ -91,7 +91,7 @@ class CountingAnalyser:
         return [(w, f"X{self.id}") for w in text.split()]
 
 
-def test_analyser_plugin_contract(spark):
+def test_analyser_plugin_behaviour(spark):
     # The stand-in class lives in this test module, which workers cannot import.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     df = articles(spark, ["a b", None, "c"] * 10).repartition(3)
