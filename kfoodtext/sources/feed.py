@@ -56,8 +56,11 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _explode_file_lines(files: DataFrame) -> DataFrame:
-    lines = F.split(F.col("value"), "\\r?\\n", -1)
-    exploded = files.select("file_name", F.posexplode(lines).alias("pos", "line"), F.size(lines).alias("n"))
+    # The line array and its size are computed before exploding, so the
+    # whole-file text is not carried along with every line it yields.
+    split = files.select("file_name", F.split(F.col("value"), "\\r?\\n", -1).alias("lines"))
+    sized = split.select("file_name", "lines", F.size("lines").alias("n"))
+    exploded = sized.select("file_name", "n", F.posexplode("lines").alias("pos", "line"))
     return exploded.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == ""))).select(
         "file_name",
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
