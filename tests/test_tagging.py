@@ -110,3 +110,15 @@ def test_analyser_path_equals_rule_path(spark, small_dir):
     a = tag_with_analyser(arts, RuleAnalyser)
     b = tag_articles(arts)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_distinct_lists_both_paths(spark):
+    from kfoodtext.sources.tagged import distinct_tag_lists
+
+    schema = "uid string, tags array<struct<token:string,tag:string>>"
+    rows = [("u", [("a", "X")]), ("u", [("a", "X")]), ("u", [("b", "X")]), ("v", [("a", "X")]), ("v", []), ("v", [])]
+    df = spark.createDataFrame(rows * 3, schema).repartition(4)
+    want = sorted({(u, tuple(map(tuple, t))) for u, t in rows})
+    for limit, small in ((5_000_000, 0), (0, 0), (0, 1 << 40)):
+        got = sorted((r.uid, tuple((e.token, e.tag) for e in r.tags)) for r in distinct_tag_lists(df, limit, small).collect())
+        assert got == want
