@@ -22,27 +22,32 @@ from pyspark.sql import functions as F
 from kfoodtext.functions.text import UNICODE_SPACE_CLASS
 
 
-def body_shingle_hashes(articles: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Return ``(uid_bodies, shingles)``.
+def shingle_hash_set(body: F.Column, k: int) -> F.Column:
+    """The distinct 64-bit hashes of a text's overlapping ``k``-character windows.
+
+    A look-ahead captures the k characters at each position and the match
+    then consumes one whole character, so every window comes out in one
+    linear pass; indexing code points one window at a time would rescan the
+    text from its start for every window.
+    """
+    windows = F.regexp_extract_all(body, F.lit(f"(?s)(?=(.{{{k}}}))."), 1)
+    return F.array_distinct(F.transform(windows, lambda w: F.xxhash64(w)))
+
+
+def body_shingle_hashes(articles: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return ``(uid_bodies, bodies, shingles)``.
 
     ``uid_bodies``: distinct ``uid, body_hash`` over non-empty uids with at
-    least one shingle. ``shingles``: distinct ``body_hash, h`` (64-bit
-    shingle hashes) per distinct body.
+    least one shingle. ``bodies``: distinct ``body_hash, body``.
+    ``shingles``: distinct ``body_hash, h`` (64-bit shingle hashes).
     """
     body = F.regexp_replace(F.col("content"), f"{UNICODE_SPACE_CLASS}+", " ")
     rows = articles.where((F.col("uid") != "") & F.col("content").isNotNull()).select("uid", body.alias("body"))
     rows = rows.where(F.length("body") >= k).select("uid", "body", F.sha2("body", 256).alias("body_hash"))
     uid_bodies = rows.select("uid", "body_hash").distinct()
     bodies = rows.select("body_hash", "body").distinct()
-    # A look-ahead captures the k characters at each position and the match
-    # then consumes one whole character, so every overlapping window comes out
-    # in one linear pass; indexing code points one window at a time would
-    # rescan the text from its start for every window.
-    windows = F.regexp_extract_all("body", F.lit(f"(?s)(?=(.{{{k}}}))."), 1)
-    shingles = bodies.select(
-        "body_hash", F.explode(F.array_distinct(F.transform(windows, lambda w: F.xxhash64(w)))).alias("h")
-    )
-    return uid_bodies, shingles
+    shingles = bodies.select("body_hash", F.explode(shingle_hash_set(F.col("body"), k)).alias("h"))
+    return uid_bodies, bodies, shingles
 
 
 def minhash_signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
@@ -68,10 +73,14 @@ def candidate_pairs(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
     return left.join(right, ["band", "key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
-def exact_jaccard(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``a, b, similarity`` for each candidate, from the two bodies' shingle hash sets."""
+def exact_jaccard(pairs: DataFrame, bodies: DataFrame, k: int = 5) -> DataFrame:
+    """``a, b, similarity`` for each candidate, from the two bodies' shingle hash sets.
+
+    Only bodies that appear in some candidate pair are shingled again, each
+    inside its own row.
+    """
     involved = pairs.select(F.col("a").alias("body_hash")).union(pairs.select(F.col("b").alias("body_hash"))).distinct()
-    sets = shingles.join(involved, "body_hash", "left_semi").groupBy("body_hash").agg(F.collect_set("h").alias("hs"))
+    sets = bodies.join(involved, "body_hash", "left_semi").select("body_hash", shingle_hash_set(F.col("body"), k).alias("hs"))
     a = sets.select(F.col("body_hash").alias("a"), F.col("hs").alias("ha"))
     b = sets.select(F.col("body_hash").alias("b"), F.col("hs").alias("hb"))
     joined = pairs.join(a, "a").join(b, "b")
@@ -88,9 +97,9 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8, k: int = 5
     Output: ``uid_a, uid_b, similarity`` (exact, the largest over their bodies).
     Uids sharing an identical body have similarity 1.
     """
-    uid_bodies, shingles = body_shingle_hashes(articles, k)
+    uid_bodies, bodies, shingles = body_shingle_hashes(articles, k)
     sigs = minhash_signatures(shingles, bands * rows)
-    similar = exact_jaccard(candidate_pairs(sigs, bands, rows), shingles).where(F.col("similarity") >= threshold)
+    similar = exact_jaccard(candidate_pairs(sigs, bands, rows), bodies, k).where(F.col("similarity") >= threshold)
     ua = uid_bodies.select(F.col("uid").alias("u1"), F.col("body_hash").alias("a"))
     ub = uid_bodies.select(F.col("uid").alias("u2"), F.col("body_hash").alias("b"))
     across = similar.join(ua, "a").join(ub, "b").select("u1", "u2", "similarity")
