@@ -82,9 +82,13 @@ def run_in_units(
     transform: Callable[[DataFrame], DataFrame],
     target_unit_bytes: int = 512 * 1024 * 1024,
     max_units: int | None = None,
+    unit_count_limit: int = 200,
 ) -> DataFrame | None:
     """Apply ``transform`` to each unit of the Parquet dataset at ``source_path``.
 
+    Units hold at least ``target_unit_bytes`` and there are at most about
+    ``unit_count_limit`` of them, so a large input is cut into a bounded
+    number of jobs, each running in parallel over its share of the files.
     Returns the finished table, or None when ``max_units`` stopped the run
     before every unit was finished.
     """
@@ -92,8 +96,10 @@ def run_in_units(
     if path_exists(spark, manifest_path):
         units = json.loads(_read_small_file(spark, manifest_path))
     else:
-        files = spark.read.parquet(source_path).inputFiles()
-        units = plan_units(list(files), _file_sizes(spark, list(files)), target_unit_bytes)
+        files = list(spark.read.parquet(source_path).inputFiles())
+        sizes = _file_sizes(spark, files)
+        target = max(target_unit_bytes, -(-sum(sizes) // unit_count_limit))
+        units = plan_units(files, sizes, target)
         _write_small_file(spark, manifest_path, json.dumps(units))
     done_now = 0
     for i, unit_files in enumerate(units):
