@@ -85,15 +85,39 @@ def apply_lookup_tagger(tokens: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def tag_texts_with_model(texts: DataFrame, model: DataFrame) -> DataFrame:
+def tag_texts_with_model(texts: DataFrame, model: DataFrame, max_in_row_tokens: int = 200_000) -> DataFrame:
     """Tag ``uid, content`` rows with the lookup model: ``uid, tags`` per distinct (uid, content).
 
-    Bodies are tokenised by the built-in rules. Each distinct (uid, body) is
-    keyed by a hash, its token rows are joined to the model (a shuffle join:
-    the model grows with the vocabulary), and the list is rebuilt in order
-    per key; a list is bounded by its own article.
+    Bodies are tokenised by the built-in rules. The model is counted first:
+    within ``max_in_row_tokens`` (checked by taking one row more than that) it
+    becomes one ``isin`` set per tag and each
+    list is tagged inside its row. A larger model is joined instead: each
+    distinct (uid, body) is keyed by a hash, its token rows are joined to the
+    model, and the list is rebuilt in order per key (a list is bounded by its
+    own article).
     """
-    from kfoodtext.functions.tagging import rule_tokens
+    from kfoodtext.functions.tagging import TAG_LIST, rule_tokens
+
+    # One pass over the model: take at most one row more than the limit.
+    head = model.select("token", "tag").limit(max_in_row_tokens + 1).collect()
+    if len(head) <= max_in_row_tokens:
+        by_tag: dict[str, list[str]] = {}
+        for r in head:
+            if r["token"] is not None and r["tag"] is not None:
+                by_tag.setdefault(r["tag"], []).append(r["token"])
+
+        def learned(token):
+            expr = F.lit(None).cast("string")
+            for tag in sorted(by_tag, reverse=True):
+                expr = F.when(token.isin(*by_tag[tag]), F.lit(tag)).otherwise(expr)
+            return expr
+
+        distinct_texts = texts.select("uid", "content").distinct()
+        tokens = distinct_texts.select("uid", rule_tokens(F.col("content")).alias("tokens"))
+        tags = F.transform(
+            "tokens", lambda t: F.struct(t.alias("token"), F.coalesce(learned(t), rule_tag(t)).alias("tag"))
+        )
+        return tokens.select("uid", tags.cast(TAG_LIST).alias("tags"))
 
     keyed = texts.select(
         "uid", F.sha2(F.concat_ws("\u0000", F.col("uid"), F.coalesce("content", F.lit(""))), 256).alias("row_key"),
