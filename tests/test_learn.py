@@ -57,3 +57,12 @@ def test_suggestions_skip_known_terms(spark, data_dir):
     cats = {r.category for r in lexicon.select("category").distinct().collect()}
     assert {r.category for r in got.select("category").distinct().collect()} <= cats
     assert got.where((F.col("score") < 0) | (F.col("score") > 1.0000001)).count() == 0
+
+
+def test_in_row_and_joined_model_paths_agree(spark, small_dir):
+    lists = distinct_tag_lists(normalize_tag_table(read_table(spark, small_dir, "tagged_articles")))
+    model = learn.train_lookup_tagger(lists)
+    texts = read_table(spark, small_dir, "news_articles").select("uid", "content")
+    a = learn.tag_texts_with_model(texts, model)
+    b = learn.tag_texts_with_model(texts, model, max_in_row_tokens=0)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
