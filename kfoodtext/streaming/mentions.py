@@ -46,8 +46,13 @@ def hourly_category_counts(articles: DataFrame, lookup) -> DataFrame:
 
 def start_hourly_category_stream(spark: SparkSession, source_dir: str, lexicon: DataFrame, out_dir: str,
                                  checkpoint_dir: str, files_per_batch: int = 100, available_now: bool = False,
-                                 processing_time: str = "1 minute") -> StreamingQuery:
-    """Start the hourly counts over article rows landing in ``source_dir``."""
+                                 processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
+    """Start the hourly counts over article rows landing in ``source_dir``.
+
+    ``state_partitions`` sets how many partitions hold the window state when
+    the stream first starts (later restarts keep the number recorded in the
+    checkpoint); by default the session's ``spark.sql.shuffle.partitions``.
+    """
     counts = hourly_category_counts(article_stream(spark, source_dir, files_per_batch), lexicon_lookup(lexicon))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +64,15 @@ def start_hourly_category_stream(spark: SparkSession, source_dir: str, lexicon:
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
