@@ -3,10 +3,11 @@
 Bodies are compared as sets of distinct ``k``-character shingles (after each
 run of white space becomes one space). The pipeline stays linear in the text:
 
-1. identical bodies are merged by their SHA-256 first;
-2. each distinct body gets ``bands * rows`` MinHash values, computed with
+1. identical bodies share a SHA-256 key; bodies themselves are never
+   shuffled, since a minimum is the same however many copies feed it;
+2. each body key gets ``bands * rows`` MinHash values, computed with
    Spark's built-in ``xxhash64`` over exploded shingle hashes and reduced per
-   body before any shuffle;
+   body within each partition before the shuffle;
 3. bodies that agree on all values of some band become candidate pairs
    (locality-sensitive hashing: pairs at Jaccard 0.9 collide in some band
    with probability above 1 - 1e-6 for the defaults);
@@ -38,14 +39,15 @@ def body_shingle_hashes(articles: DataFrame, k: int = 5) -> tuple[DataFrame, Dat
     """Return ``(uid_bodies, bodies, shingles)``.
 
     ``uid_bodies``: distinct ``uid, body_hash`` over non-empty uids with at
-    least one shingle. ``bodies``: distinct ``body_hash, body``.
-    ``shingles``: distinct ``body_hash, h`` (64-bit shingle hashes).
+    least one shingle. ``bodies``: ``body_hash, body`` per article row (copies
+    of a body repeat). ``shingles``: ``body_hash, h`` (64-bit shingle hashes),
+    repeated for copies of a body.
     """
     body = F.regexp_replace(F.col("content"), f"{UNICODE_SPACE_CLASS}+", " ")
     rows = articles.where((F.col("uid") != "") & F.col("content").isNotNull()).select("uid", body.alias("body"))
     rows = rows.where(F.length("body") >= k).select("uid", "body", F.sha2("body", 256).alias("body_hash"))
     uid_bodies = rows.select("uid", "body_hash").distinct()
-    bodies = rows.select("body_hash", "body").distinct()
+    bodies = rows.select("body_hash", "body")
     shingles = bodies.select("body_hash", F.explode(shingle_hash_set(F.col("body"), k)).alias("h"))
     return uid_bodies, bodies, shingles
 
@@ -54,7 +56,7 @@ def minhash_signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
     """``body_hash, sig`` with ``sig[j] = min over shingles of xxhash64(h, j)``.
 
     Shingle rows of one body come from one input row, so the partial
-    aggregation leaves one row per body before the shuffle.
+    aggregation leaves one row per body and partition before the shuffle.
     """
     mins = [F.min(F.xxhash64(F.col("h"), F.lit(j))).alias(f"m{j}") for j in range(n_hashes)]
     return shingles.groupBy("body_hash").agg(*mins).select(
@@ -80,7 +82,8 @@ def exact_jaccard(pairs: DataFrame, bodies: DataFrame, k: int = 5) -> DataFrame:
     inside its own row.
     """
     involved = pairs.select(F.col("a").alias("body_hash")).union(pairs.select(F.col("b").alias("body_hash"))).distinct()
-    sets = bodies.join(involved, "body_hash", "left_semi").select("body_hash", shingle_hash_set(F.col("body"), k).alias("hs"))
+    candidates = bodies.join(involved, "body_hash", "left_semi").distinct()
+    sets = candidates.select("body_hash", shingle_hash_set(F.col("body"), k).alias("hs"))
     a = sets.select(F.col("body_hash").alias("a"), F.col("hs").alias("ha"))
     b = sets.select(F.col("body_hash").alias("b"), F.col("hs").alias("hb"))
     joined = pairs.join(a, "a").join(b, "b")
