@@ -152,10 +152,10 @@ class RuleAnalyser:
 
 def mecab_factory() -> Callable[[], Any]:
     """A factory for KoNLPy's MeCab analyser, when it is installed on the executors."""
-    try:
-        import konlpy.tag
-    except ImportError as exc:
-        raise RuntimeError("KoNLPy with MeCab is not installed; use RuleAnalyser or another analyser") from exc
+    import importlib.util
+
+    if importlib.util.find_spec("konlpy") is None:
+        raise RuntimeError("KoNLPy with MeCab is not installed; use RuleAnalyser or another analyser")
 
     def build():
         from konlpy.tag import Mecab
