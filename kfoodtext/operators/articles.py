@@ -208,7 +208,7 @@ def story_clusters(articles: DataFrame, min_chars: int = 50) -> DataFrame:
     components of two or more uids: ``uid, cluster`` (its smallest uid) and
     ``cluster_size``.
     """
-    from kfoodtext.operators.graph import connected_components
+    from kfoodtext.operators.graph import connected_components, hub_links
 
     keyed = articles.where(F.col("uid") != "")
     by_url = keyed.where(F.col("url").isNotNull()).select(
@@ -219,7 +219,7 @@ def story_clusters(articles: DataFrame, min_chars: int = 50) -> DataFrame:
     )
     members = by_url.unionByName(by_body).distinct()
     shared = members.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("hub")
-    comps = connected_components(members.join(shared, "hub"))
+    comps = connected_components(hub_links(members.join(shared, "hub")))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").where(F.col("cluster_size") >= 2).select(
         F.col("node").alias("uid"), F.col("component").alias("cluster"), "cluster_size"

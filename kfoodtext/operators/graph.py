@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kfoodtext.operators.skew import lookup_join
 from kfoodtext.session import ship_library_by_value, work_root
 
 
@@ -21,28 +22,58 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of nodes linked through shared hubs.
+def hub_links(memberships: DataFrame) -> DataFrame:
+    """Links between nodes that share a hub, as a star per hub.
 
     ``memberships``: rows ``node, hub`` (a node belongs to a hub, such as an
-    article key to its url). Two nodes are linked when they share a hub, so
-    hubs are never expanded into all pairs of their nodes. Each round, every
-    hub takes the smallest label of its nodes and every node the smallest
-    label of its hubs; labels start as the node itself, so the result labels
-    each component by its smallest node. Output: ``node, component``.
+    article key to its url). Each hub links its nodes to the smallest of them,
+    so a hub of n nodes gives n - 1 links instead of all pairs. Output: ``a, b``.
     """
-    edges = _checkpoint(memberships.select("node", "hub").distinct())
-    labels = _checkpoint(edges.select("node").distinct().withColumn("label", F.col("node")))
+    centre = memberships.groupBy("hub").agg(F.min("node").alias("b"))
+    return memberships.join(centre, "hub").where(F.col("node") != F.col("b")).select(F.col("node").alias("a"), "b")
+
+
+def _to_smallest(rows: DataFrame) -> DataFrame:
+    """``rows`` (u, v) with ``m``, the smallest v of each u; frequent nodes are joined without a shuffle."""
+    smallest = rows.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    return lookup_join(rows, smallest, "u", "n", rows.count()).drop("n")
+
+
+def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """Connected components of an undirected graph given as rows ``a, b``.
+
+    Alternates two steps until the links no longer change. The large-star step
+    links every larger neighbour of a node to the node's smallest neighbour;
+    the small-star step does the same for the smaller neighbours. The number
+    of links never grows, and a chain shortens by a constant factor each
+    round, so the rounds grow with the logarithm of the longest chain. The
+    result labels each component by its smallest node. Links with a null end
+    or from a node to itself are ignored; nodes without a link do not appear.
+    Output: ``node, component``.
+    """
+    edges = _checkpoint(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    )
+    seen = None
     for _ in range(max_rounds):
-        hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        offered = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
-        updated = labels.join(offered, "node").select(
-            "node", F.least(F.col("label"), F.col("offer")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
+        both = _checkpoint(edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+        large = _to_smallest(both).where(F.col("v") > F.col("u")).select(
+            F.col("v").alias("u"), F.least("u", "m").alias("v")
+        )
+        edges = _checkpoint(large.distinct())
+        small = _to_smallest(edges)
+        edges = _checkpoint(
+            small.select("u", F.col("m").alias("v"))
+            .unionByName(small.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v")))
+            .distinct()
         )
-        updated = _checkpoint(updated)
-        if updated.where("changed").limit(1).count() == 0:
-            return updated.select("node", F.col("label").alias("component"))
-        labels = updated.drop("changed")
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            parents = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+            return parents.unionByName(roots)
+        seen = state
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

@@ -4,14 +4,25 @@ from __future__ import annotations
 
 import numpy as np
 
-from kfoodtext.operators.graph import _pagerank_distributed, connected_components, pagerank
+from kfoodtext.operators.graph import _pagerank_distributed, connected_components, hub_links, pagerank
 
 
 def test_components_through_shared_hubs(spark):
     members = [("a", "h1"), ("b", "h1"), ("b", "h2"), ("c", "h2"), ("d", "h3"), ("e", "h3"), ("f", "h4")]
     df = spark.createDataFrame(members, "node string, hub string")
-    got = {r.node: r.component for r in connected_components(df).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "f"}
+    got = {r.node: r.component for r in connected_components(hub_links(df)).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d"}
+
+
+def test_components_of_a_long_chain_a_star_and_odd_links(spark):
+    n = 300
+    chain = [(i * 7 % n, (i + 1) * 7 % n) for i in range(n - 1)]  # neighbours are far apart in order
+    star = [(1000, 1000 + i) for i in range(1, 200)]
+    odd = [(5000, 5000), (None, 3), (2000, 2001), (2001, 2000), (2000, 2001)]
+    df = spark.createDataFrame(chain + star + odd, "a long, b long")
+    rows = connected_components(df).collect()
+    want = {i: 0 for i in range(n)} | {1000 + i: 1000 for i in range(200)} | {2000: 2000, 2001: 2000}
+    assert len(rows) == len(want) and {r.node: r.component for r in rows} == want
 
 
 def reference_pagerank(edges, nodes, d=0.85):
