@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_TRAILING = b'.,;:!?|$#%&*()"-'
+# Between an ASCII letter or digit and the punctuation after it, where every token ends; apostrophes may belong to a token.
+_TOKEN_END = re.compile(rb"(?<=[0-9a-z])(?=[!-&(-/:;=?@|])")
 _WORDS_AT_ONCE = 1 << 20
 
 
@@ -18,52 +21,53 @@ def read_tokenizer(path: str | None = None, name: str = "word_bpe_49k.json") ->
         return file.read()
 
 
+class _Rows(dict):
+    """Numbers words in the order in which they are first looked up, and lists those that are new."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = row = len(self)
+        self.new.append(word)
+        return row
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     For such a tokenizer a text's ids are its words' ids in a row, so each
-    distinct word is encoded once and looked up afterwards. Punctuation after
-    a letter or digit is a token run of its own and is cut off first, which
-    leaves far fewer distinct words. The cache starts afresh when it is full.
+    distinct word is encoded once and looked up afterwards. Words are cut where
+    punctuation begins, which leaves far fewer distinct ones. The cache starts
+    afresh when it is full.
     """
 
     def __init__(self, content: str, most_words: int = 600_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(content)
         self.most_words = most_words
         self._forget()
 
     def _forget(self) -> None:
-        self.row: dict[bytes, int] = {}
-        self.parts: dict[bytes, list[int]] = {b"": []}
+        self.rows = _Rows()
         self.ids, self.starts, self.lengths = array("I"), array("q"), array("q")
 
-    @staticmethod
-    def _cut(word: bytes) -> tuple[bytes, bytes]:
-        """The word without its trailing punctuation, and that punctuation."""
-        if b"<|" in word:  # may spell a special token, which is matched as a whole and by case
-            return word, b""
-        word = word.lower()
-        core = word.rstrip(_TRAILING)
-        return (core, word[len(core):]) if core and core.decode()[-1].isalnum() else (word, b"")
-
-    def _learn(self, words: set[bytes]) -> None:
-        cuts = [(word, *self._cut(word)) for word in words]
-        new = list({part for _, *parts in cuts for part in parts if part not in self.parts})
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self.parts.update((part, e.ids) for part, e in zip(new, encoded))
-        for word, core, tail in cuts:
-            ids = self.parts[core] + self.parts[tail]
-            self.row[word] = len(self.starts)
-            self.starts.append(len(self.ids))
-            self.lengths.append(len(ids))
-            self.ids.extend(ids)
+    def _learn(self) -> None:
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in self.rows.new], add_special_tokens=False)
+        ids = [e.ids for e in encoded]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.starts.frombytes((len(self.ids) + np.cumsum(lengths) - lengths).tobytes())
+        self.lengths.frombytes(lengths.tobytes())
+        self.ids.extend(chain.from_iterable(ids))
+        self.rows.new.clear()
 
     def _encode_words(self, words: list[bytes]) -> np.ndarray:
-        if len(self.row) > self.most_words:
+        if len(self.rows) > self.most_words:
             self._forget()
-        if new := set(words) - self.row.keys():
-            self._learn(new)
-        rows = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        if self.rows.new:
+            self._learn()
         lengths = np.frombuffer(self.lengths, np.int64)[rows]
         first = np.cumsum(lengths) - lengths
         at = np.arange(int(lengths.sum())) + np.repeat(np.frombuffer(self.starts, np.int64)[rows] - first, lengths)
@@ -71,6 +75,8 @@ class WordEncoder:
 
     def encode(self, text: bytes, end_id: int) -> np.ndarray:
         """The ids of a whole UTF-8 text, then ``end_id``."""
+        if b"<|" not in text:  # may begin a special token, which is matched by case and as a whole
+            text = _TOKEN_END.sub(b" ", text.lower())
         words = text.split()
         pieces = [self._encode_words(words[i : i + _WORDS_AT_ONCE]) for i in range(0, len(words), _WORDS_AT_ONCE)]
         return np.concatenate([*pieces, np.array([end_id])]).astype("<u4")
