@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kfoodtext.llm.shared import renewed, settled
+from kfoodtext.llm.shared import renewed, settled, take_rows
 from kfoodtext.session import ship_library_by_value
 from kfoodtext.sources.tables import read_table
 
@@ -155,6 +155,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each text, with all its columns: the one with the largest doc_id."""
+    kept = exact_duplicates(docs).where("kept").select("doc_id", F.substring("text_sha256", 1, 16).alias("text_hash"))
+    return take_rows(docs, kept.distinct().withColumn("copies", F.lit(1)))
+
+
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact duplicates of the whole ``documents`` table."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))

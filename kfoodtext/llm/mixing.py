@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kfoodtext.llm.shared import settled
+from kfoodtext.llm.shared import settled, take_rows, text_hash
 from kfoodtext.session import ship_library_by_value
 from kfoodtext.sources.tables import read_table
 
@@ -106,14 +106,15 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     text has size 0 and adds nothing. The list of sources, one row each, is
     handled on the driver. The same rows and settings give the same mix on every
     run. Rows that repeat are documents of their own. Output, one row per input
-    row: ``doc_id, size, source_size, target`` (both of its source) and
-    ``taken``, the document's size times its copies in the mix. An empty table
-    gives no rows.
+    row: ``doc_id, size, source_size, target`` (both of its source), ``taken``
+    (the document's size times its copies in the mix), ``copies`` and
+    ``text_hash``. An empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_library_by_value()
     sized = settled(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        text_hash(F.col("text")).alias("text_hash"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
     ))
     sources = [tuple(r) for r in sized.groupBy("source").agg(F.sum("size")).collect()]
@@ -147,7 +148,14 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     in_bucket = Window.partitionBy("number", "size", "bucket").orderBy("rank_key", "doc_id")
     picked = rows.withColumn("place", F.row_number().over(in_bucket)).join(quotas, ["number", "size", "bucket"], "left")
     copies = F.col("whole") + F.when(F.col("place") <= F.col("quota"), 1).otherwise(0)
-    return picked.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"))
+    return picked.withColumn("copies", copies).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "text_hash"
+    )
+
+
+def mixed_rows(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+    """The mix itself: each row of ``docs`` with all its columns, as often as the mix takes it."""
+    return take_rows(docs, mix_sources(docs, settings).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies")))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

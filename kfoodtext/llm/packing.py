@@ -152,11 +152,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     return texts.mapInPandas(pack, _PIECE)
 
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum and length in place of their ids."""
+def piece_digests(pieces: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Packed pieces with the length and a checksum of their ids; ``with_ids`` keeps the ids as the last column."""
     return pieces.select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens", "sequence_id", "offset",
+        "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids,
     )
 
 

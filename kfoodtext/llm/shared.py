@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,37 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string").cast("binary"), F.lit(b""))
 
 
+def text_hash(text: Column) -> Column:
+    """The first 16 digits of the text's SHA-256, which tell the texts of one doc_id apart; a null text is empty."""
+    return F.substring(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256), 1, 16)
+
+
+def take_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``copies`` says, with all their columns.
+
+    ``copies``: ``doc_id, text_hash, copies``, one row for each pair at most.
+    Rows of ``docs`` that agree in doc_id and text count as one. Rows that are
+    not listed are left out.
+    """
+    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id")]
+    wanted = copies.where(F.col("copies") > 0).select(*key, F.col("text_hash").alias("_text"), F.col("copies").alias("_copies"))
+    rows = docs.select(F.struct("*").alias("_row"), *key, text_hash(F.col("text")).alias("_text"))
+    found = rows.join(wanted, ["_id", "_text"]).dropDuplicates(["_id", "_text"])
+    return found.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("_row.*")
+
+
 def ascii_words(data: bytes) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case and every other byte as it is."""
     return data.lower().split()
+
+
+def slices_of(texts: pd.Series, most_bytes: int = 4_000_000) -> Iterator[slice]:
+    """Cuts a batch into runs of whole texts that stay within ``most_bytes``, or hold one longer text."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text) > most_bytes:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    if len(texts):
+        yield slice(start, len(texts))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kfoodtext.llm.shared import ascii_words, renewed, settled, utf8
+from kfoodtext.llm.shared import ascii_words, renewed, settled, take_rows, text_hash, utf8
 from kfoodtext.operators.graph import connected_components
 from kfoodtext.operators.skew import lookup_join
 from kfoodtext.session import ship_library_by_value
@@ -100,14 +100,17 @@ def _links_in_shard(values: list[int], radius: int) -> list[tuple[int, int]]:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed 64-bit integer) of every whole text."""
+    """``doc_id, fingerprint`` (a signed 64-bit integer) and ``text_hash`` of every whole text."""
 
     @F.pandas_udf("long")
     def of_texts(texts: pd.Series) -> pd.Series:
         values = np.array([simhash(t, shingle_words) for t in texts], dtype=np.uint64)
         return pd.Series(values.view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), of_texts(utf8(F.col("text"))).alias("fingerprint"))
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), of_texts(utf8(F.col("text"))).alias("fingerprint"),
+        text_hash(F.col("text")).alias("text_hash"),
+    )
 
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
@@ -146,8 +149,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     that links reach. Null, empty and blank texts have fingerprint zero and are
     linked like any other. Equal fingerprints are searched once, whatever
     number of documents has them. Output, one row per input row: ``doc_id,
-    fingerprint`` (16 hexadecimal digits) and ``component_id``, the group's
-    smallest doc_id. An empty table gives no rows.
+    fingerprint`` (16 hexadecimal digits), ``component_id`` (the group's smallest
+    doc_id) and ``text_hash``. An empty table gives no rows.
     """
     ship_library_by_value()
     prints = settled(fingerprints(docs, shingle_words))
@@ -160,10 +163,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
         .select("fingerprint", F.coalesce("component", "first_id").alias("component_id"), "n")
     )
     return lookup_join(prints, named, "fingerprint", "n", prints.count()).select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "text_hash"
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with all its columns: the one with the smallest doc_id."""
+    first = near_duplicates(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return take_rows(docs, first.select("doc_id", "text_hash").distinct().withColumn("copies", F.lit(1)))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near duplicates in the whole ``documents`` table."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)

@@ -209,6 +209,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, threshold: floa
     ).mapInPandas(score, _SCORED)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    if model is None:
+        return docs
+    ship_library_by_value()
+
+    @F.pandas_udf("double")
+    def toxicity(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(*model.tag([lower_same_length(t) for t in texts])))
+
+    return docs.where(toxicity(F.coalesce(F.col("text").cast("string"), F.lit(""))) < threshold)
+
+
 def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of the whole ``documents`` table, learned from ``labels``."""
     docs = read_table(spark, tables_dir, "documents")

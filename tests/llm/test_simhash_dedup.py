@@ -43,7 +43,7 @@ def test_matches_brute_force(spark):
             words[rnd.randrange(len(words))] = f"w{rnd.randrange(1000)}"
         rows.append((i, rnd.choice([" ", "\n"]).join(words)))
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, fingerprint string")
-    got = sorted(map(tuple, near_duplicates(df).collect()))
+    got = sorted(map(tuple, near_duplicates(df).drop("text_hash").collect()))
     want = slow_groups(rows)
     assert got == want
     assert len({r[2] for r in want}) < len(want) - 20  # the made-up texts do form groups
