@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kfoodtext.llm.license_notices import LICENSE_NOTICES
-from kfoodtext.llm.shared import slices_of, utf8
+from kfoodtext.llm.shared import shingle_hashes, slices_of, utf8
 from kfoodtext.session import ship_library_by_value
 from kfoodtext.sources.tables import read_table
 
@@ -49,17 +48,6 @@ def bands_needed(sizes: list[int], span: int, settings: ScanSettings) -> int:
     return math.ceil(math.log(1 - settings.found) / math.log(1 - shared))
 
 
-def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``size`` words."""
-    own = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    n = max(0, len(words) - size + 1)
-    total = np.zeros(n, dtype=np.uint64)
-    for i in range(size):
-        total = (total ^ own[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return total
-
-
 class TemplateIndex:
     """Templates in MinHash bands, by length."""
 

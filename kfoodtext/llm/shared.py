@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +63,14 @@ def slices_of(texts: pd.Series, most_bytes: int = 4_000_000) -> Iterator[slice]:
         size += len(text)
     if len(texts):
         yield slice(start, len(texts))
+
+
+def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` words."""
+    own = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    n = max(0, len(words) - size + 1)
+    total = np.zeros(n, dtype=np.uint64)
+    for i in range(size):
+        total = (total ^ own[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return total
