@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from array import array
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Between an ASCII letter or digit and the punctuation after it, where every token ends; apostrophes may belong to a token.
-_TOKEN_END = re.compile(rb"(?<=[0-9a-z])(?=[!-&(-/:;=?@|])")
+# Punctuation right after an ASCII letter or digit, where every token ends; apostrophes may belong to a token.
+_TOKEN_END = re.compile(rb"[!-&(-/:;=?@|](?<=[0-9a-z].)")
+# The characters by which the tokenizer's model writes bytes: printable ones are themselves, the others follow from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 _WORDS_AT_ONCE = 1 << 20
 
 
@@ -46,6 +50,7 @@ class WordEncoder:
     def __init__(self, content: str, most_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(content)
+        self.model = self.tokenizer.model
         self.most_words = most_words
         self._forget()
 
@@ -53,9 +58,17 @@ class WordEncoder:
         self.rows = _Rows()
         self.ids, self.starts, self.lengths = array("I"), array("q"), array("q")
 
+    def _ids(self, word: bytes) -> list[int]:
+        """A word of lower-case letters is one run for the tokenizer, which its model can take as it is."""
+        text = word.decode()
+        if word.isalpha() and word.islower():  # ASCII
+            return [t.id for t in self.model.tokenize(text)]
+        if text.isalpha() and text.islower() and unicodedata.is_normalized("NFC", text):
+            return [t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _learn(self) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in self.rows.new], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids = [self._ids(word) for word in self.rows.new]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.starts.frombytes((len(self.ids) + np.cumsum(lengths) - lengths).tobytes())
         self.lengths.frombytes(lengths.tobytes())
@@ -76,7 +89,7 @@ class WordEncoder:
     def encode(self, text: bytes, end_id: int) -> np.ndarray:
         """The ids of a whole UTF-8 text, then ``end_id``."""
         if b"<|" not in text:  # may begin a special token, which is matched by case and as a whole
-            text = _TOKEN_END.sub(b" ", text.lower())
+            text = _TOKEN_END.sub(rb" \g<0>", text.lower())
         words = text.split()
         pieces = [self._encode_words(words[i : i + _WORDS_AT_ONCE]) for i in range(0, len(words), _WORDS_AT_ONCE)]
         return np.concatenate([*pieces, np.array([end_id])]).astype("<u4")
