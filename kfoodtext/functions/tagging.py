@@ -56,11 +56,11 @@ NOUN_TAGS = ("NNG", "NNP", "NNB", "NNBC")
 def particle_split_pattern(particles: Sequence[str]) -> str:
     """Regex that finds a Hangul run ending in a particle after at least two syllables.
 
-    The lazy stem starts at the beginning of the run (leftmost match) and the
-    look-ahead forces the particle to end the run.
+    The look-behind lets a match start only where a run does, so a long run is
+    read once; the look-ahead forces the particle to end the run.
     """
     alternatives = "|".join(sorted(particles, key=len, reverse=True))
-    return f"([{HANGUL}]{{2,}}?)({alternatives})(?![{HANGUL}])"
+    return f"(?<![{HANGUL}])([{HANGUL}]{{2,}}?)({alternatives})(?![{HANGUL}])"
 
 
 def rule_tokens(content: Column, particles: Sequence[str] = tuple(DEFAULT_PARTICLES)) -> Column:

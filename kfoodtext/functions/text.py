@@ -30,7 +30,7 @@ def strip_unicode_space(col: Column) -> Column:
     Spark's ``trim`` removes only U+0020, which leaves no-break spaces and tabs.
     """
     return F.regexp_replace(
-        col, f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$", ""
+        col, f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+\\z", ""
     )
 
 
@@ -45,7 +45,7 @@ def normalize_term(col: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True for null or text made only of U+0009 to U+000D and U+0020."""
-    return col.isNull() | col.rlike(f"^{ASCII_SPACE_CLASS}*$")
+    return col.isNull() | col.rlike(f"^{ASCII_SPACE_CLASS}*\\z")
 
 
 def has_visible_char(col: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from kfoodtext.functions.keys import hashed_sample_predicate
 from kfoodtext.functions.text import (
-    ASCII_SPACE_CLASS,
     code_point_length,
     is_blank,
     utc_month,
@@ -107,7 +106,7 @@ def syndicated_bodies(articles: DataFrame, min_chars: int = 50) -> DataFrame:
     """Rows whose body counts for syndication: non-null, at least ``min_chars``
     code points and not only ASCII white space; with ``content_hash``."""
     body = F.col("content")
-    ok = body.isNotNull() & (code_point_length(body) >= min_chars) & ~body.rlike(f"^{ASCII_SPACE_CLASS}*$")
+    ok = (code_point_length(body) >= min_chars) & ~is_blank(body)
     return articles.where(ok).select(
         "uid", "datetime", "url", F.sha2(body, 256).alias("content_hash")
     )

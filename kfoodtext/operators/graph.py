@@ -8,13 +8,11 @@ recomputing every round.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kfoodtext.operators.skew import lookup_join
-from kfoodtext.session import ship_library_by_value, work_root
+from kfoodtext.session import work_root
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -77,88 +75,36 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
-def _pagerank_in_one_task(damping: float, tol: float, max_rounds: int):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(pd.unique(pdf["src"]))
-        edges = pdf[pdf["dst"].notna()]
-        n = len(nodes)
-        src = nodes.get_indexer(edges["src"])
-        dst = nodes.get_indexer(edges["dst"])
-        w = edges["w"].to_numpy(dtype="float64")
-        out_w = np.bincount(src, weights=w, minlength=n)
-        p = w / out_w[src]
-        dangling = out_w == 0
-        r = np.full(n, 1.0 / n)
-        for _ in range(max_rounds):
-            inflow = np.bincount(dst, weights=r[src] * p, minlength=n)
-            nxt = (1.0 - damping) / n + damping * (inflow + r[dangling].sum() / n)
-            done = np.abs(nxt - r).max() < tol
-            r = nxt
-            if done:
-                break
-        return pd.DataFrame({"node": nodes.astype(str), "rank": r})
-
-    return solve
-
-
-def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-             max_rounds: int = 2000, max_local_nodes: int = 100_000, max_local_edges: int = 20_000_000,
-             rounds_per_checkpoint: int = 10) -> DataFrame:
+def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 500) -> DataFrame:
     """PageRank over a weighted directed graph, as the fixed point of
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + sum_{W(u)=0} r(u) / N)``.
 
     ``weights``: ``src, dst, w`` (w > 0); ``nodes``: ``node``. The mass of
-    nodes without out-weight is spread evenly, so ranks sum to 1.
-
-    The graph's size is counted first. A graph within ``max_local_nodes`` and
-    ``max_local_edges`` (the term graph is bounded by the lexicon, not by the
-    corpus) is solved by power iteration in one task with numpy; a larger one
-    runs as distributed rounds over a cached rank table, checkpointed every
-    ``rounds_per_checkpoint`` rounds. Both stop when no rank moves by ``tol``.
-    Output: ``node, rank``.
+    nodes without out-weight is spread evenly, so ranks sum to 1. Each round is
+    a join and an aggregation over the graph, and its ranks are checkpointed.
+    They have settled when none changed by more than ``tol`` of itself; if that
+    takes over ``max_rounds``, this is an error. Output: ``node, rank``.
     """
     node_rows = nodes.select("node").distinct()
-    n = node_rows.count()
+    out = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
+    shares = _checkpoint(weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
+    senders = shares.select(F.col("src").alias("node"), F.lit(True).alias("sends")).distinct()
+    ranks = _checkpoint(node_rows.join(senders, "node", "left").select("node", F.coalesce("sends", F.lit(False)).alias("sends")))
+    n = ranks.count()
     if n == 0:
-        return node_rows.select("node", F.lit(0.0).alias("rank"))
-    if n <= max_local_nodes and weights.count() <= max_local_edges:
-        ship_library_by_value()
-        graph = node_rows.select(
-            F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(0.0).alias("w")
-        ).unionByName(weights.select("src", "dst", F.col("w").cast("double")))
-        return graph.groupBy(F.lit(0).alias("_g")).applyInPandas(
-            _pagerank_in_one_task(damping, tol, max_rounds), "node string, rank double"
-        )
-    return _pagerank_distributed(weights, node_rows, n, damping, tol, max_rounds, rounds_per_checkpoint)
-
-
-def _pagerank_distributed(weights: DataFrame, node_rows: DataFrame, n: int, damping: float, tol: float,
-                          max_rounds: int, rounds_per_checkpoint: int) -> DataFrame:
-    """Distributed rounds; each round's ranks refer to the previous ranks once,
-    so the plan grows by one step per round and is cut at every checkpoint."""
-    out_w = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
-    transitions = _checkpoint(
-        weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
-    )
-    dangling_nodes = _checkpoint(node_rows.join(out_w.select(F.col("src").alias("node")), "node", "left_anti"))
-    ranks = _checkpoint(node_rows.select("node", F.lit(1.0 / n).alias("rank")))
-    base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
-        dangling = ranks.join(dangling_nodes, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        return ranks.select("node", F.lit(0.0).alias("rank"))
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    idle = ranks.where(~F.col("sends")).count() / n
+    for _ in range(max_rounds):
         inflow = (
-            transitions.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("src_rank")), "src")
-            .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("src_rank") * F.col("p")).alias("inflow"))
-        )
-        nxt = node_rows.join(inflow, "node", "left").select(
-            "node", (F.lit(base) + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+            shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        nxt = _checkpoint(nxt) if round_no % rounds_per_checkpoint == 0 else nxt.cache()
-        delta = (
-            nxt.join(ranks.select("node", F.col("rank").alias("prev")), "node")
-            .agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        rank = (1.0 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(idle / n))
+        ranks = _checkpoint(
+            ranks.join(inflow, "node", "left").select("node", "sends", rank.alias("rank"), F.abs(rank / F.col("rank") - 1).alias("change"))
         )
-        ranks.unpersist()
-        ranks = nxt
-        if delta < tol:
-            break
-    return ranks.select("node", "rank")
+        change, idle = ranks.agg(F.max("change"), F.coalesce(F.sum(F.when(~F.col("sends"), F.col("rank"))), F.lit(0.0))).first()
+        if change <= tol:
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")

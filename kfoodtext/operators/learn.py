@@ -8,10 +8,11 @@ joined, never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kfoodtext.functions.tagging import rule_tag
+from kfoodtext.functions.keys import hashed_sample_predicate
+from kfoodtext.functions.tagging import HANGUL, LATIN, TAG_LIST, rule_tag, rule_tokens
 from kfoodtext.functions.text import normalize_term
 from kfoodtext.operators.corpus import CONTENT_NOUN_TAGS, most_frequent_tag_per_token
 from kfoodtext.operators.lexicon import matchable
@@ -74,81 +75,54 @@ def train_lookup_tagger(lists: DataFrame) -> DataFrame:
     return most_frequent_tag_per_token(lists).select("token", "tag", "n_token")
 
 
+def whole_token_tag(token: Column) -> Column:
+    """The rule tag of a token that the analyser cut; SY when it mixes kinds of characters."""
+    return F.when(token.rlike(f"(?s)^(?:[{HANGUL}]+|[{LATIN}]+|[0-9]+|.)\\z"), rule_tag(token)).otherwise(F.lit("SY"))
+
+
 def apply_lookup_tagger(tokens: DataFrame, model: DataFrame) -> DataFrame:
     """Tag rows holding a ``token`` column: the learned tag for known tokens,
     the built-in rule tag otherwise. Adds ``tag`` and ``known``; other columns kept."""
     learned = model.select("token", F.col("tag").alias("learned"))
     return tokens.join(learned, "token", "left").select(
         *[F.col(c) for c in tokens.columns],
-        F.coalesce(F.col("learned"), rule_tag(F.col("token"))).alias("tag"),
+        F.coalesce(F.col("learned"), whole_token_tag(F.col("token"))).alias("tag"),
         F.col("learned").isNotNull().alias("known"),
     )
 
 
-def tag_texts_with_model(texts: DataFrame, model: DataFrame, max_in_row_tokens: int = 200_000) -> DataFrame:
+def tag_texts_with_model(texts: DataFrame, model: DataFrame) -> DataFrame:
     """Tag ``uid, content`` rows with the lookup model: ``uid, tags`` per distinct (uid, content).
 
-    Bodies are tokenised by the built-in rules. The model is counted first:
-    within ``max_in_row_tokens`` (checked by taking one row more than that) it
-    becomes one ``isin`` set per tag and each
-    list is tagged inside its row. A larger model is joined instead: each
-    distinct (uid, body) is keyed by a hash, its token rows are joined to the
-    model, and the list is rebuilt in order per key (a list is bounded by its
-    own article).
+    Bodies are tokenised by the built-in rules. Their tokens are joined to the
+    model and put back in order under a hash of uid and body, so bodies
+    themselves are never shuffled. A null body and an empty one are two bodies;
+    both get an empty list.
     """
-    from kfoodtext.functions.tagging import TAG_LIST, rule_tokens
-
-    # One pass over the model: take at most one row more than the limit.
-    head = model.select("token", "tag").limit(max_in_row_tokens + 1).collect()
-    if len(head) <= max_in_row_tokens:
-        by_tag: dict[str, list[str]] = {}
-        for r in head:
-            if r["token"] is not None and r["tag"] is not None:
-                by_tag.setdefault(r["tag"], []).append(r["token"])
-
-        def learned(token):
-            expr = F.lit(None).cast("string")
-            for tag in sorted(by_tag, reverse=True):
-                expr = F.when(token.isin(*by_tag[tag]), F.lit(tag)).otherwise(expr)
-            return expr
-
-        distinct_texts = texts.select("uid", "content").distinct()
-        tokens = distinct_texts.select("uid", rule_tokens(F.col("content")).alias("tokens"))
-        tags = F.transform(
-            "tokens", lambda t: F.struct(t.alias("token"), F.coalesce(learned(t), rule_tag(t)).alias("tag"))
-        )
-        return tokens.select("uid", tags.cast(TAG_LIST).alias("tags"))
-
+    body = F.coalesce(F.concat(F.lit("text:"), F.col("content")), F.lit("null"))
     keyed = texts.select(
-        "uid", F.sha2(F.concat_ws("\u0000", F.col("uid"), F.coalesce("content", F.lit(""))), 256).alias("row_key"),
-        rule_tokens(F.col("content")).alias("tokens"),
-    )
-    token_rows = keyed.select("row_key", "uid", F.posexplode("tokens").alias("pos", "token")).distinct()
-    tagged = apply_lookup_tagger(token_rows, model)
-    lists = tagged.groupBy("row_key", "uid").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", "token", "tag"))),
-            lambda e: F.struct(e["token"].alias("token"), e["tag"].alias("tag")),
-        ).alias("tags")
+        "uid", F.sha2(body, 256).alias("body"), F.posexplode_outer(rule_tokens(F.col("content"))).alias("pos", "token")
     )
-    empty = keyed.where(F.size("tokens") == 0).select("row_key", "uid", F.array().cast("array<struct<token:string,tag:string>>").alias("tags"))
-    return lists.unionByName(empty).select("uid", "tags")
-
-
-def held_out_accuracy(lists: DataFrame, test_fraction_buckets: int = 5) -> DataFrame:
-    """Train on uids outside one hash bucket, tag the analyser tokens of that
-    bucket, and report ``n_tokens, n_correct, accuracy, known_share``."""
-    bucket = F.pmod(F.xxhash64("uid"), F.lit(test_fraction_buckets))
-    train = lists.where(bucket != 0)
-    test = tag_elements(lists.where(bucket == 0))
-    model = train_lookup_tagger(train)
-    predicted = apply_lookup_tagger(test.select("uid", "pos", "token"), model)
-    scored = predicted.join(test.select("uid", "pos", "token", F.col("tag").alias("gold")), ["uid", "pos", "token"])
+    element = F.when(F.col("pos").isNotNull(), F.struct("pos", "token", "tag"))
+    lists = apply_lookup_tagger(keyed, model).groupBy("uid", "body").agg(F.array_sort(F.collect_set(element)).alias("found"))
+    tags = F.transform("found", lambda e: F.struct(e["token"].alias("token"), e["tag"].alias("tag")))
+    return lists.select("uid", tags.cast(TAG_LIST).alias("tags"))
+
+
+def held_out_accuracy(lists: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """Train on the uids outside a repeatable sample, tag the sample's analyser
+    tokens, and report ``n_tokens, n_correct, accuracy, known_share``.
+
+    ``lists`` holds each tag list once. Elements without a token or tag are
+    left out. The shares are null when nothing was tested.
+    """
+    is_test = hashed_sample_predicate(F.col("uid"), test_share)
+    complete = lists.select("uid", F.filter("tags", lambda t: t["token"].isNotNull() & t["tag"].isNotNull()).alias("tags"))
+    test = tag_elements(complete.where(is_test)).select("token", F.col("tag").alias("true_tag"))
+    scored = apply_lookup_tagger(test, train_lookup_tagger(complete.where(~is_test)))
+    n, correct, known = F.count(F.lit(1)), F.count_if(F.col("tag") == F.col("true_tag")), F.count_if("known")
     return scored.agg(
-        F.count(F.lit(1)).alias("n_tokens"),
-        F.count(F.when(F.col("tag") == F.col("gold"), True)).alias("n_correct"),
-        (F.count(F.when(F.col("tag") == F.col("gold"), True)) / F.count(F.lit(1))).alias("accuracy"),
-        (F.count(F.when(F.col("known"), True)) / F.count(F.lit(1))).alias("known_share"),
+        n.alias("n_tokens"), correct.alias("n_correct"), F.try_divide(correct, n).alias("accuracy"), F.try_divide(known, n).alias("known_share")
     )
 
 
@@ -158,16 +132,17 @@ def held_out_accuracy(lists: DataFrame, test_fraction_buckets: int = 5) -> DataF
 def noun_contexts(lists: DataFrame, window: int = 2) -> DataFrame:
     """``uid, word, context`` for each noun element and each token within
     ``window`` positions of it in the same list (normalised, non-empty)."""
-    keyed = lists.select("uid", F.xxhash64("uid", "tags").alias("list_key"), F.posexplode("tags").alias("pos", "e"))
-    elements = keyed.select(
-        "uid", "list_key", "pos", F.col("e.tag").alias("tag"), normalize_term(F.col("e.token")).alias("word")
-    ).where(F.col("word") != "")
-    offsets = [d for d in range(-window, window + 1) if d != 0]
-    nouns = elements.where(F.col("tag").isin(*CONTENT_NOUN_TAGS)).select(
-        "uid", "list_key", "word", F.explode(F.array(*[F.col("pos") + d for d in offsets])).alias("cpos")
+    words = lists.select("uid", "tags", F.transform("tags", lambda t: normalize_term(t["token"])).alias("words"))
+
+    def with_context(tag, i):
+        before = F.slice("words", F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window)))
+        after = F.slice("words", i + 2, F.lit(window))
+        return F.struct(tag["tag"].alias("tag"), F.get("words", i).alias("word"), F.concat(before, after).alias("near"))
+
+    nouns = words.select("uid", F.explode(F.transform("tags", with_context)).alias("e")).where(
+        F.col("e.tag").isin(*CONTENT_NOUN_TAGS) & (F.col("e.word") != "")
     )
-    ctx = elements.select("list_key", F.col("pos").alias("cpos"), F.col("word").alias("context"))
-    return nouns.join(ctx, ["list_key", "cpos"]).select("uid", "word", "context")
+    return nouns.select("uid", "e.word", F.explode("e.near").alias("context")).where(F.col("context") != "")
 
 
 def suggest_categories(lists: DataFrame, lexicon: DataFrame, min_uids: int = 3, window: int = 2) -> DataFrame:

@@ -123,7 +123,7 @@ class RuleAnalyser:
         hangul = "가-힣"
         latin = "A-Za-zÀ-ÖØ-öø-ɏ"
         alternatives = "|".join(sorted(particles, key=len, reverse=True))
-        self._split = re.compile(f"([{hangul}]{{2,}}?)({alternatives})(?![{hangul}])")
+        self._split = re.compile(f"(?<![{hangul}])([{hangul}]{{2,}}?)({alternatives})(?![{hangul}])")
         self._token = re.compile(f"[{hangul}]+|[{latin}]+|[0-9]+|[^ \\t\\r\\n]")
         self._hangul = re.compile(f"[{hangul}]")
         self._latin = re.compile(f"[{latin}]")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kfoodtext.operators import learn
+from kfoodtext.operators.articles import latest_article_per_uid
 from kfoodtext.operators.lexicon import build_lexicon
 from kfoodtext.operators.tagging import tag_articles
 from kfoodtext.session import spread
@@ -18,9 +20,15 @@ def _lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_taggers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Agreement between the built-in rules and the analyser, per article and per tag."""
-    rules = distinct_tag_lists(tag_articles(spread(read_table(spark, tables_dir, "news_articles"))))
-    return learn.compare_taggers(rules, _lists(spark, tables_dir))
+    """Agreement between the built-in rules and the analyser, per article and per tag.
+
+    Each uid is compared once: its latest version with its longest analyser
+    list. The empty uid, which pools unrelated articles, is left out.
+    """
+    articles = read_table(spark, tables_dir, "news_articles").where(F.col("uid") != "")
+    lists = normalize_tag_table(read_table(spark, tables_dir, "tagged_articles")).where(F.col("uid") != "")
+    longest = lists.groupBy("uid").agg(F.max(F.struct(F.size("tags").alias("n"), "tags"))["tags"].alias("tags"))
+    return learn.compare_taggers(tag_articles(spread(latest_article_per_uid(articles))), longest)
 
 
 def learned_tagger(spark: SparkSession, tables_dir: str) -> DataFrame:

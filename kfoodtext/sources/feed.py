@@ -7,15 +7,14 @@ starts with ``"`` is quoted, inner quotes doubled. Files are gzip-compressed.
 Lines are parsed one at a time, never across line breaks, and every field is
 validated whatever columns a later query reads. ``spark.read.csv`` with
 ``DROPMALFORMED`` does not give that: it only validates the columns a query
-needs, so ``count()`` and ``select('idx')`` would see different rows. Here the
-line is split by ``from_csv`` into six strings, and the integer and timestamp
-rules are separate column expressions, so kept and rejected lines are decided
-by one expression that does not depend on the projection.
+needs, so ``count()`` and ``select('idx')`` would see different rows. Here one
+pattern cuts the line into fields, and the integer and timestamp rules are
+separate column expressions on them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kfoodtext.functions.keys import article_uid, base_name, file_stem
@@ -24,48 +23,45 @@ from kfoodtext.functions.text import has_visible_char, parse_utc_timestamp
 FEED_COLUMNS = ("idx", "media", "url", "title", "content", "datetime")
 ARTICLE_COLUMNS = FEED_COLUMNS + ("uid",)
 
-_RAW_SCHEMA = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", _corrupt_record string"
-_CSV_OPTIONS = {
-    "sep": "\t",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
+# A quoted field runs to its closing quote and may hold tabs. Where text follows
+# the closing quote, the field is taken as it stands, up to the next tab.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f"\\t({_QUOTED}(?=\\t|\\z)|[^\\t]*+)"
 
 # Line states: the header (line 1), blank lines, kept records and rejects.
 HEADER, BLANK, KEPT, REJECTED = "header", "blank", "kept", "rejected"
 
-INT_TEXT = "^[+-]?[0-9]+$"
-TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_TEXT = "^[+-]?[0-9]+\\z"
+TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read export files (gzip or plain) as ``(file_name, line_no, value)`` rows.
 
-    Each file is read whole so lines keep their numbers; gzip cannot be split
-    anyway, so one file per task loses no parallelism. A final line break does
-    not start an extra line.
+    Lines are read one by one, whatever the size of a file. Rows of a block of
+    a file follow each other within a task, so a line's number is its distance
+    from the block's first line plus the lines of earlier blocks. A gzip file is
+    one block. A final line break does not start an extra line, and a byte-order
+    mark is not part of the first one.
     """
-    files = (
-        spark.read.text(path, wholetext=True)
-        .select(base_name(F.col("_metadata.file_path")).alias("file_name"), "value")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.regexp_replace("value", "\\r\\z", "").alias("value"),
+    )
+    blocks = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return lines.join(blocks, ["file", "block"]).select(
+        F.url_decode(F.replace(base_name(F.col("file")), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        (F.col("before") + F.col("row") - F.col("first") + 1).alias("line_no"), "value",
     )
-    return _explode_file_lines(files)
 
 
-def _explode_file_lines(files: DataFrame) -> DataFrame:
-    # The line array and its size are computed before exploding, so the
-    # whole-file text is not carried along with every line it yields.
-    split = files.select("file_name", F.split(F.col("value"), "\\r?\\n", -1).alias("lines"))
-    sized = split.select("file_name", "lines", F.size("lines").alias("n"))
-    exploded = sized.select("file_name", "n", F.posexplode("lines").alias("pos", "line"))
-    return exploded.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == ""))).select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.col("line").alias("value"),
-    )
+def split_fields(line: Column) -> Column:
+    """The fields of a tab-separated line, unquoted; empty ones are null."""
+    fields = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD), 1)
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda f: F.nullif(F.when(f.rlike(f"^{_QUOTED}\\z"), inner(f)).otherwise(f), F.lit("")))
 
 
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
@@ -76,13 +72,14 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     ``datetime``, the first rule broken) and the typed article columns, which
     are filled for kept lines only.
     """
-    parsed = lines.withColumn("_raw", F.from_csv(F.col("value"), _RAW_SCHEMA, _CSV_OPTIONS))
-    raw = {c: F.col(f"_raw.{c}") for c in FEED_COLUMNS}
+    # As the output of explode, the fields are computed once, below any filter on what follows from them.
+    parsed = lines.select("*", F.explode(F.array(split_fields(F.col("value")))).alias("_fields"))
+    raw = {c: F.get("_fields", F.lit(i)) for i, c in enumerate(FEED_COLUMNS)}
     idx_text = raw["idx"]
     dt_text = raw["datetime"]
     parsed_ts = parse_utc_timestamp(dt_text)
     idx_value = F.when(idx_text.rlike(INT_TEXT), idx_text.try_cast("int"))
-    fields_ok = F.col("_raw._corrupt_record").isNull()
+    fields_ok = F.size("_fields") == len(FEED_COLUMNS)
     idx_ok = idx_text.isNull() | idx_value.isNotNull()
     dt_ok = dt_text.isNull() | (dt_text.rlike(TIMESTAMP_TEXT) & parsed_ts.isNotNull())
     status = (

@@ -22,36 +22,9 @@ def read_tag_table(spark: SparkSession, path: str) -> DataFrame:
     return normalize_tag_table(spark.read.parquet(path))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (from file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def distinct_tag_lists(tagged: DataFrame, max_repeated_keys: int = 5_000_000,
-                       small_table_bytes: int = 256 * 1024 * 1024) -> DataFrame:
-    """Exact repeated rows (same uid and same list) once; other lists of a uid kept.
-
-    A table the optimizer estimates under ``small_table_bytes`` is simply
-    deduplicated with one ``distinct``. For a larger one, repeats being a
-    minority, only they are deduplicated: each row gets a
-    64-bit hash of (uid, tags), and only hashes seen more than once are
-    collected (a shuffle of 8-byte keys, counted per partition first). When
-    there are at most ``max_repeated_keys`` of them they are broadcast: rows
-    with a unique hash pass through without a shuffle, and only rows with a
-    repeated hash go through an exact ``distinct``, so a hash collision costs
-    time, never correctness. Beyond the limit the whole table is deduplicated
-    by one ``distinct``, which merges repeats within each partition first.
-    """
-    if estimated_bytes(tagged) <= small_table_bytes:
-        return tagged.select("uid", "tags").distinct()
-    keyed = tagged.select("uid", "tags", F.xxhash64("uid", "tags").alias("_h"))
-    repeated = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    if repeated.count() > max_repeated_keys:
-        return tagged.select("uid", "tags").distinct()
-    repeated = F.broadcast(repeated)
-    unique = keyed.join(repeated, "_h", "left_anti").select("uid", "tags")
-    repeats = keyed.join(repeated, "_h", "left_semi").select("uid", "tags").distinct()
-    return unique.unionByName(repeats)
+def distinct_tag_lists(tagged: DataFrame) -> DataFrame:
+    """Exact repeated rows (same uid and same list) once; other lists of a uid kept."""
+    return tagged.select("uid", "tags").distinct()
 
 
 def tag_elements(tagged: DataFrame) -> DataFrame:

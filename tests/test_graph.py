@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from kfoodtext.operators.graph import _pagerank_distributed, connected_components, hub_links, pagerank
+from kfoodtext.operators.graph import connected_components, hub_links, pagerank
 
 
 def test_components_through_shared_hubs(spark):
@@ -48,12 +49,8 @@ def test_pagerank_matches_linear_solve(spark):
     want = reference_pagerank(edges, nodes)
     w = spark.createDataFrame(edges, "src string, dst string, w double")
     n = spark.createDataFrame([(x,) for x in nodes], "node string")
-    local = {r.node: r["rank"] for r in pagerank(w, n).collect()}
-    for k, v in want.items():
-        assert abs(local[k] - v) <= 1e-9 * v
-    assert abs(sum(local.values()) - 1.0) < 1e-12
-    # The distributed rounds, used past the local size limits; a lower damping converges in fewer rounds.
-    want_half = reference_pagerank(edges, nodes, d=0.5)
-    dist = {r.node: r["rank"] for r in _pagerank_distributed(w, n, 4, 0.5, 1e-12, 200, 10).collect()}
-    for k, v in want_half.items():
-        assert abs(dist[k] - v) <= 1e-6 * v
+    got = {r.node: r["rank"] for r in pagerank(w, n).collect()}
+    assert got == pytest.approx(want, rel=1e-6) and sum(got.values()) == pytest.approx(1.0)
+    with pytest.raises(RuntimeError, match="settle"):
+        pagerank(w, n, max_rounds=5)
+    assert pagerank(w.limit(0), n).select("rank").distinct().collect() == [(0.25,)]

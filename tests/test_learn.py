@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+import hashlib
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from kfoodtext.operators import learn
@@ -10,7 +14,7 @@ from kfoodtext.operators.tagging import RuleAnalyser, tag_articles
 from kfoodtext.plans import learn as jobs
 from kfoodtext.sources.lexicon import lexicon_entries
 from kfoodtext.sources.tables import read_table
-from kfoodtext.sources.tagged import distinct_tag_lists, normalize_tag_table, tag_elements
+from kfoodtext.sources.tagged import distinct_tag_lists, normalize_tag_table
 
 
 def test_a_tagger_agrees_with_itself(spark, small_dir):
@@ -38,14 +42,50 @@ def test_learned_tagger_keeps_rule_tokens(spark, data_dir):
     assert len(rows) == len({(r.uid, r.content) for r in articles})
 
 
-def test_learned_tagger_beats_rules_on_held_out_uids(spark, data_dir):
-    lists = distinct_tag_lists(normalize_tag_table(read_table(spark, data_dir, "tagged_articles")))
-    acc = learn.held_out_accuracy(lists).first()
-    test = tag_elements(lists.where(F.pmod(F.xxhash64("uid"), F.lit(5)) == 0))
-    rules_only = learn.apply_lookup_tagger(test.select("uid", "pos", "token", F.col("tag").alias("gold")),
-                                           spark.createDataFrame([], "token string, tag string, n_token bigint"))
-    baseline = rules_only.where(F.col("tag") == F.col("gold")).count() / rules_only.count()
-    assert acc.n_tokens == test.count() and acc.accuracy > baseline
+def test_null_empty_and_repeated_bodies(spark):
+    texts = spark.createDataFrame([("a", None), ("a", ""), ("a", ""), ("b", "김치 x"), ("b", "김치 x"), ("b", "김치")], "uid string, content string")
+    model = spark.createDataFrame([("김치", "NNP")], "token string, tag string")
+    got = sorted((r.uid, [tuple(t) for t in r.tags]) for r in learn.tag_texts_with_model(texts, model).collect())
+    assert got == [("a", []), ("a", []), ("b", [("김치", "NNP")]), ("b", [("김치", "NNP"), ("x", "SL")])]
+
+
+def test_held_out_accuracy_by_hand(spark, data_dir):
+    rows = {(r.uid, tuple((e[0], e[1]) for e in r.tags)) for r in read_table(spark, data_dir, "tagged_articles").collect()}
+    is_test = lambda uid: int(hashlib.md5(f"42:{uid}".encode()).hexdigest()[:8], 16) < 0.2 * 2**32
+    seen = {}
+    for uid, tags in rows:
+        if not is_test(uid):
+            for token, tag in tags:
+                seen.setdefault(token, Counter())[tag] += 1
+    best = {token: min(c, key=lambda t: (-c[t], t.encode())) for token, c in seen.items()}
+    test = [e for uid, tags in rows if is_test(uid) for e in tags]
+    acc = jobs.learned_tagger_accuracy(spark, data_dir).first()
+    assert acc.n_tokens == len(test) and acc.known_share == sum(t in best for t, _ in test) / len(test)
+    assert acc.n_correct >= sum(best.get(t) == tag for t, tag in test) > 0
+    lists = spark.createDataFrame([("u", [("a", "X")])], "uid string, tags array<struct<token:string,tag:string>>")
+    assert learn.held_out_accuracy(lists.limit(0)).collect() == [(0, 0, None, None)]
+    mixed = spark.createDataFrame([("3.5",), ("가A",), ("가나",), ("!",), ("..",)], "token string").select(learn.whole_token_tag(F.col("token")))
+    assert [r[0] for r in mixed.collect()] == ["SY", "SY", "NNG", "SF", "SY"]
+
+
+def test_each_uid_is_compared_once(spark, scratch):
+    day = datetime.datetime(2016, 1, 1)
+    rows = [("u", "김치", day), ("u", "김치 국수", day + datetime.timedelta(1)), ("", "떡", day)]
+    spark.createDataFrame(
+        [(1, "m", None, None, c, d, u) for u, c, d in rows],
+        "idx int, media string, url string, title string, content string, datetime timestamp, uid string",
+    ).write.parquet(f"{scratch}/news_articles.parquet")
+    tags = [("u", [("김치", "NNG")]), ("u", [("김치", "NNG"), ("국수", "NNG")]), ("", [("떡", "NNG")])]
+    spark.createDataFrame(tags, "uid string, tags array<struct<_1:string,_2:string>>").write.parquet(f"{scratch}/tagged_articles.parquet")
+    got = [(r.key, r.n_rule, r.n_analyser, r.n_agree) for r in jobs.compare_taggers(spark, scratch).where("level = 'article'").collect()]
+    assert got == [("u", 2, 2, 2)]
+
+
+def test_contexts_stay_within_a_list(spark):
+    tags = [("김치", "NNG"), ("-", "SY"), ("국수", "NNG"), ("먹", "VV"), ("떡", "NNG")]
+    lists = spark.createDataFrame([("u", tags), ("u", [("빵", "NNG")])], "uid string, tags array<struct<token:string,tag:string>>")
+    got = sorted((r.word, r.context) for r in learn.noun_contexts(lists).collect())
+    assert got == sorted([("김치", "국수"), ("국수", "김치"), ("국수", "먹"), ("국수", "떡"), ("떡", "국수"), ("떡", "먹")])
 
 
 def test_suggestions_skip_known_terms(spark, data_dir):
@@ -57,12 +97,3 @@ def test_suggestions_skip_known_terms(spark, data_dir):
     cats = {r.category for r in lexicon.select("category").distinct().collect()}
     assert {r.category for r in got.select("category").distinct().collect()} <= cats
     assert got.where((F.col("score") < 0) | (F.col("score") > 1.0000001)).count() == 0
-
-
-def test_in_row_and_joined_model_paths_agree(spark, small_dir):
-    lists = distinct_tag_lists(normalize_tag_table(read_table(spark, small_dir, "tagged_articles")))
-    model = learn.train_lookup_tagger(lists)
-    texts = read_table(spark, small_dir, "news_articles").select("uid", "content")
-    a = learn.tag_texts_with_model(texts, model)
-    b = learn.tag_texts_with_model(texts, model, max_in_row_tokens=0)
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from kfoodtext.functions.tagging import NOUN_PARTICLE_TAG_PATTERN, keep_tags_matching
+from kfoodtext.functions.tagging import NOUN_PARTICLE_TAG_PATTERN, keep_tags_matching, rule_tokens
 from kfoodtext.operators.tagging import (
     RuleAnalyser,
     filter_tags,
@@ -112,13 +113,19 @@ def test_analyser_path_equals_rule_path(spark, small_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_distinct_lists_both_paths(spark):
+def test_distinct_lists(spark):
     from kfoodtext.sources.tagged import distinct_tag_lists
 
     schema = "uid string, tags array<struct<token:string,tag:string>>"
     rows = [("u", [("a", "X")]), ("u", [("a", "X")]), ("u", [("b", "X")]), ("v", [("a", "X")]), ("v", []), ("v", [])]
     df = spark.createDataFrame(rows * 3, schema).repartition(4)
     want = sorted({(u, tuple(map(tuple, t))) for u, t in rows})
-    for limit, small in ((5_000_000, 0), (0, 0), (0, 1 << 40)):
-        got = sorted((r.uid, tuple((e.token, e.tag) for e in r.tags)) for r in distinct_tag_lists(df, limit, small).collect())
-        assert got == want
+    got = sorted((r.uid, tuple((e.token, e.tag) for e in r.tags)) for r in distinct_tag_lists(df).collect())
+    assert got == want
+
+
+def test_a_long_run_of_syllables_is_tagged_in_linear_time(spark):
+    text = "가나다" * 13_000 + "에서"
+    start = time.monotonic()
+    tokens = spark.createDataFrame([(text,)], "content string").select(rule_tokens(F.col("content"))).first()[0]
+    assert tokens == [text[:-2], "에서"] and time.monotonic() - start < 20
