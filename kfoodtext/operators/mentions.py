@@ -104,27 +104,27 @@ def co_mention_pairs(matches: DataFrame, left_group: str, right_group: str,
     return left.join(right, "uid").groupBy(left_name, right_name).agg(F.count(F.lit(1)).alias("n_uids"))
 
 
-def food_hazard_events(matches: DataFrame, window: int = 10) -> DataFrame:
-    """Food and hazard matches of one uid whose starts are at most ``window`` apart.
+def food_hazard_events(matches: DataFrame, window: int = 10, key: str = "uid") -> DataFrame:
+    """Food and hazard matches under one ``key`` whose starts are at most ``window`` apart.
 
     A band join: both sides are bucketed by ``pos // window`` and joined on
-    (uid, bucket) with the hazard side copied to its neighbouring buckets, so
-    no uid's matches are paired all against all.
+    (key, bucket) with the hazard side copied to its neighbouring buckets, so
+    no key's matches are paired all against all.
     """
-    g = with_category_group(matches).select("uid", "pos", "term", "grp").distinct()
+    g = with_category_group(matches).select(key, "pos", "term", "grp").distinct()
     food = g.where(F.col("grp") == "food").select(
-        "uid", F.col("pos").alias("food_pos"), F.col("term").alias("food"),
+        key, F.col("pos").alias("food_pos"), F.col("term").alias("food"),
         F.floor(F.col("pos") / window).alias("bucket"),
     )
     hazard = g.where(F.col("grp") == "hazard").select(
-        "uid", F.col("pos").alias("hazard_pos"), F.col("term").alias("hazard"),
+        key, F.col("pos").alias("hazard_pos"), F.col("term").alias("hazard"),
         F.explode(F.array(*[F.floor(F.col("pos") / window) + d for d in (-1, 0, 1)])).alias("bucket"),
     )
     return (
-        food.join(hazard, ["uid", "bucket"])
+        food.join(hazard, [key, "bucket"])
         .where(F.abs(F.col("hazard_pos") - F.col("food_pos")) <= window)
         .select(
-            "uid", F.col("food_pos").cast("int"), "food", F.col("hazard_pos").cast("int"), "hazard",
+            key, F.col("food_pos").cast("int"), "food", F.col("hazard_pos").cast("int"), "hazard",
             (F.col("hazard_pos") - F.col("food_pos")).cast("int").alias("distance"),
         )
     )

@@ -160,6 +160,18 @@ def articles_missing_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_tags(news_articles(spark, tables_dir), tagged_articles(spark, tables_dir))
 
 
+def complete_tag_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tag table brought up to date: the analyser's rows, and rule tags for every article without one.
+
+    The table is written whole to a new folder, so a rerun after a stop gives the same one.
+    """
+    known = tagged_articles(spark, tables_dir)
+    missing = news_articles(spark, tables_dir).join(known.select("uid"), "uid", "left_anti")
+    out = new_run_dir(spark, "complete_tags") + "/tagged_articles.parquet"
+    write_parquet_replace(known.unionByName(rule_tag_articles(spread(missing))), out)
+    return spark.read.parquet(out)
+
+
 def orphan_tagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag-table keys that match no article."""
     return orphan_rows(tagged_articles(spark, tables_dir), news_articles(spark, tables_dir))

@@ -17,6 +17,7 @@ from kfoodtext.operators.lexicon import (
     with_row_matches,
 )
 from kfoodtext.plans import lexicon as lexicon_jobs
+from kfoodtext.sources.lexicon import read_lexicon_tsv
 from kfoodtext.sources.tables import read_table
 from kfoodtext.sources.tagged import normalize_tag_table, tag_elements
 from tests import brute
@@ -99,12 +100,22 @@ def test_in_row_matcher_equals_join_matcher(spark, data_dir):
 
 
 def test_lexicon_file_reader(spark, scratch):
-    from kfoodtext.sources.lexicon import read_lexicon_tsv
-
     path = f"{scratch}/lexicon.tsv"
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("word\tcategory\n김치\tdish\n세슘\t radiation\n김치\tingredient\n")
     rows = [tuple(r) for r in read_lexicon_tsv(spark, path).orderBy("ordinal").collect()]
-    assert rows == [(1, "dish", "김치"), (2, " radiation", "세슘"), (3, "ingredient", "김치")]
+    assert rows == [(1, "dish", "김치"), (2, "radiation", "세슘"), (3, "ingredient", "김치")]
     assert {r.term: r.category for r in build_lexicon(read_lexicon_tsv(spark, path)).collect()} == {
         "김치": "ingredient", "세슘": "radiation"}
+
+
+def test_lexicon_in_several_quoted_files(spark, scratch):
+    files = {
+        "a.tsv": 'category\tword\n"dish"\t"김치 ""특"""\n"\u00a0city "\t"a\tb\nc"\n',
+        "b.tsv": '\ufeff"word"\t"category"\n""\t"dish"\n"세슘 "\t"radiation"\n',
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    rows = sorted(tuple(r) for r in read_lexicon_tsv(spark, scratch).collect())
+    assert rows == [(1, "dish", '김치 "특"'), (2, "city", "a\tb\nc"), (3, "dish", ""), (4, "radiation", "세슘 ")]
