@@ -3,8 +3,8 @@
 Bodies are compared as sets of distinct ``k``-character shingles (after each
 run of white space becomes one space). The pipeline stays linear in the text:
 
-1. identical bodies share a SHA-256 key; bodies themselves are never
-   shuffled, since a minimum is the same however many copies feed it;
+1. identical bodies share a SHA-256 key, and one copy of each is kept, which
+   shuffles the bodies once;
 2. each body key gets ``bands * rows`` MinHash values, computed with
    Spark's built-in ``xxhash64`` over exploded shingle hashes and reduced per
    body within each partition before the shuffle;
@@ -35,21 +35,16 @@ def shingle_hash_set(body: F.Column, k: int) -> F.Column:
     return F.array_distinct(F.transform(windows, lambda w: F.xxhash64(w)))
 
 
-def body_shingle_hashes(articles: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return ``(uid_bodies, bodies, shingles)``.
+def distinct_bodies(articles: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Return ``(uid_bodies, bodies)``.
 
     ``uid_bodies``: distinct ``uid, body_hash`` over non-empty uids with at
-    least one shingle. ``bodies``: ``body_hash, body`` per article row (copies
-    of a body repeat). ``shingles``: ``body_hash, h`` (64-bit shingle hashes),
-    repeated for copies of a body.
+    least one shingle. ``bodies``: ``body_hash, body``, each body once.
     """
     body = F.regexp_replace(F.col("content"), f"{UNICODE_SPACE_CLASS}+", " ")
     rows = articles.where((F.col("uid") != "") & F.col("content").isNotNull()).select("uid", body.alias("body"))
     rows = rows.where(F.length("body") >= k).select("uid", "body", F.sha2("body", 256).alias("body_hash"))
-    uid_bodies = rows.select("uid", "body_hash").distinct()
-    bodies = rows.select("body_hash", "body")
-    shingles = bodies.select("body_hash", F.explode(shingle_hash_set(F.col("body"), k)).alias("h"))
-    return uid_bodies, bodies, shingles
+    return rows.select("uid", "body_hash").distinct(), rows.select("body_hash", "body").dropDuplicates(["body_hash"])
 
 
 def minhash_signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
@@ -82,7 +77,7 @@ def exact_jaccard(pairs: DataFrame, bodies: DataFrame, k: int = 5) -> DataFrame:
     inside its own row.
     """
     involved = pairs.select(F.col("a").alias("body_hash")).union(pairs.select(F.col("b").alias("body_hash"))).distinct()
-    candidates = bodies.join(involved, "body_hash", "left_semi").distinct()
+    candidates = bodies.join(involved, "body_hash", "left_semi")
     sets = candidates.select("body_hash", shingle_hash_set(F.col("body"), k).alias("hs"))
     a = sets.select(F.col("body_hash").alias("a"), F.col("hs").alias("ha"))
     b = sets.select(F.col("body_hash").alias("b"), F.col("hs").alias("hb"))
@@ -93,14 +88,15 @@ def exact_jaccard(pairs: DataFrame, bodies: DataFrame, k: int = 5) -> DataFrame:
 
 
 def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8, k: int = 5,
-                         bands: int = 20, rows: int = 6) -> DataFrame:
+                         bands: int = 16, rows: int = 5) -> DataFrame:
     """Pairs of distinct non-empty uids ``uid_a < uid_b`` whose most similar
     bodies have Jaccard similarity at least ``threshold``.
 
     Output: ``uid_a, uid_b, similarity`` (exact, the largest over their bodies).
     Uids sharing an identical body have similarity 1.
     """
-    uid_bodies, bodies, shingles = body_shingle_hashes(articles, k)
+    uid_bodies, bodies = distinct_bodies(articles, k)
+    shingles = bodies.select("body_hash", F.explode(shingle_hash_set(F.col("body"), k)).alias("h"))
     sigs = minhash_signatures(shingles, bands * rows)
     similar = exact_jaccard(candidate_pairs(sigs, bands, rows), bodies, k).where(F.col("similarity") >= threshold)
     ua = uid_bodies.select(F.col("uid").alias("u1"), F.col("body_hash").alias("a"))

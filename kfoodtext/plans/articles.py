@@ -94,28 +94,17 @@ def _join_on_media(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
     )
 
 
-def distinct_tokens_per_media_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
-                                     exact_below: int = 1000) -> DataFrame:
-    """Per outlet vocabulary size from a HyperLogLog sketch, exact for small outlets.
-
-    The sketch (relative standard deviation ``rsd``) is one pass with bounded
-    memory per group. Outlets whose estimate is under ``exact_below`` are
-    recounted exactly over their own tokens only, so small vocabularies carry
-    no estimation error.
+def distinct_tokens_per_media_approx(spark: SparkSession, tables_dir: str, log_entries: int = 14) -> DataFrame:
+    """Per outlet vocabulary size from a theta sketch of up to ``2^log_entries`` hashes, in one pass.
+
+    A vocabulary that fits the sketch is counted exactly; for larger ones the
+    error is about ``2^(-log_entries / 2)``.
     """
-    toks = _media_tokens(spark, tables_dir)
-    words = toks.select("media", F.explode("tokens").alias("token"))
-    rows = toks.groupBy("media").agg(F.count(F.lit(1)).alias("n_rows"))
-    sketch = words.groupBy("media").agg(F.approx_count_distinct("token", rsd).alias("hll"))
-    small = sketch.where(F.col("hll") < exact_below).select("media")
-    exact = (
-        words.join(small, words["media"].eqNullSafe(small["media"]), "left_semi")
-        .groupBy("media").agg(F.count_distinct("token").alias("exact"))
-    )
-    merged = sketch.join(exact, sketch["media"].eqNullSafe(exact["media"]), "left").select(
-        sketch["media"], F.coalesce(exact["exact"], sketch["hll"]).alias("n_distinct_est")
+    words = _media_tokens(spark, tables_dir).select("media", F.posexplode_outer("tokens").alias("pos", "token"))
+    return words.groupBy("media").agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_rows"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("token", log_entries)).alias("n_distinct_est"),
     )
-    return _join_on_media(rows, merged, "n_distinct_est")
 
 
 def top_nouns_per_media(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -52,11 +52,14 @@ def _read_small_file(spark: SparkSession, path: str) -> str:
 
 
 def _file_sizes(spark: SparkSession, files: list[str]) -> list[int]:
-    sizes = []
-    for f in files:
-        fs, p = _path(spark, f)
-        sizes.append(int(fs.getFileStatus(p).getLen()))
-    return sizes
+    """Sizes of the files, from one listing of each folder that holds some of them."""
+    sizes: dict[str, int] = {}
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        fs, p = _path(spark, folder)
+        for status in fs.listStatus(p):
+            sizes[status.getPath().toUri().getPath()] = int(status.getLen())
+    jvm = spark.sparkContext._jvm
+    return [sizes[jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toUri().getPath()] for f in files]
 
 
 def plan_units(files: list[str], sizes: list[int], target_bytes: int) -> list[list[str]]:
@@ -80,15 +83,14 @@ def run_in_units(
     source_path: str,
     out_dir: str,
     transform: Callable[[DataFrame], DataFrame],
-    target_unit_bytes: int = 512 * 1024 * 1024,
+    target_unit_bytes: int = 16 * 1024**3,
     max_units: int | None = None,
-    unit_count_limit: int = 200,
 ) -> DataFrame | None:
     """Apply ``transform`` to each unit of the Parquet dataset at ``source_path``.
 
-    Units hold at least ``target_unit_bytes`` and there are at most about
-    ``unit_count_limit`` of them, so a large input is cut into a bounded
-    number of jobs, each running in parallel over its share of the files.
+    A unit holds whole files up to ``target_unit_bytes``, at least one, whatever
+    the size of the input, so a stop loses one unit's work at most. Each unit is
+    a job of its own that runs in parallel over its files.
     Returns the finished table, or None when ``max_units`` stopped the run
     before every unit was finished.
     """
@@ -97,9 +99,7 @@ def run_in_units(
         units = json.loads(_read_small_file(spark, manifest_path))
     else:
         files = list(spark.read.parquet(source_path).inputFiles())
-        sizes = _file_sizes(spark, files)
-        target = max(target_unit_bytes, -(-sum(sizes) // unit_count_limit))
-        units = plan_units(files, sizes, target)
+        units = plan_units(files, _file_sizes(spark, files), target_unit_bytes)
         _write_small_file(spark, manifest_path, json.dumps(units))
     done_now = 0
     for i, unit_files in enumerate(units):

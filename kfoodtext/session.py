@@ -74,11 +74,10 @@ def ship_library_by_value() -> None:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a DataFrame over the cluster's cores before heavy per-row work.
 
-    A small input read from one or two files arrives in few partitions and
-    would keep most cores idle; such an input is dealt round-robin into as
-    many partitions as the cluster has cores. An input that already has that
-    many partitions, as any large one does, is returned unchanged, so no
-    shuffle is added at scale.
+    An input read in fewer partitions than the cluster has cores would leave
+    some idle; it is dealt round-robin into one partition per core, which
+    shuffles it whole. An input with more partitions than that is returned
+    unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
