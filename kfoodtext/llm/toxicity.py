@@ -95,19 +95,20 @@ def document_features(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.c_[np.ones(len(lengths)), np.log1p(total), np.log1p(total * 20), np.log1p(lengths) / 3]
 
 
+def _beginnings(text: str) -> list[str]:
+    return [w[:n] for w in _WORD.findall(text) for n in _BEGINNINGS if n <= len(w)]
+
+
 def telling_beginnings(texts: list[str], toxic: np.ndarray, limits: TrainingLimits) -> list[str]:
     """Word beginnings that toxic texts have far more often, per word, than clean ones."""
-    words, documents = (Counter(), Counter()), Counter()
+    documents = Counter(b for text, label in zip(texts, toxic) if label for b in set(_beginnings(text)))
+    common = {b for b, n in documents.items() if n >= limits.least_documents}
+    counts, totals = (Counter(), Counter()), [1, 1]
     for text, label in zip(texts, toxic):
-        own = Counter(w[:n] for w in _WORD.findall(text) for n in _BEGINNINGS if n <= len(w))
-        words[label].update(own)
-        if label:
-            documents.update(own.keys())
-    totals = [sum(c.values()) + 1 for c in words]
-    return sorted(
-        b for b, n in documents.items()
-        if n >= limits.least_documents and words[1][b] / totals[1] > limits.common_ratio * (words[0][b] + 1) / totals[0]
-    )
+        own = _beginnings(text)
+        totals[label] += len(own)
+        counts[label].update(b for b in own if b in common)
+    return sorted(b for b in common if counts[1][b] / totals[1] > limits.common_ratio * (counts[0][b] + 1) / totals[0])
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray, weight: np.ndarray, penalty: float = 0.5) -> np.ndarray:
