@@ -13,7 +13,6 @@ appending twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kfoodtext.sources.feed import ingest_feed_lines, read_feed_files
