@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ class ModelSizes:
     single_words: int = 1024
     spelling_groups: int = 512
     classes: int = 64
-    shared_words: int = 1 << 19
+    shared_words: int = 1 << 18
 
     @property
     def units(self) -> int:
@@ -48,13 +49,24 @@ class ModelSizes:
 
 
 class Vocabulary:
-    """The counts of the most frequent words, and the unit that each word is clustered in."""
+    """The counts of the most frequent words, and the unit that each word is clustered in.
 
-    def __init__(self, words: list[bytes], counts: list[int], sizes: ModelSizes):
+    Words travel as one string. A task builds its tables from it when it first
+    needs them; the driver never does.
+    """
+
+    def __init__(self, words: list[bytes], counts: np.ndarray, sizes: ModelSizes):
         self.sizes = sizes
-        self.place = {word: i for i, word in enumerate(words)}
-        self.counts = np.array([*counts, 0], dtype=np.int64)  # the last is for words that are not here
-        self.unit = np.array([i if i < sizes.single_words else self.spelling_group(w) for i, w in enumerate(words)] + [0])
+        self.words = b" ".join(words)  # words hold no space
+        self.counts = np.append(np.asarray(counts, dtype=np.int64), 0)  # the last is for words that are not here
+
+    @cached_property
+    def place(self) -> dict[bytes, int]:
+        return {word: i for i, word in enumerate(self.words.split(b" "))}
+
+    @cached_property
+    def unit(self) -> np.ndarray:
+        return np.array([i if i < self.sizes.single_words else self.spelling_group(w) for w, i in self.place.items()] + [0])
 
     def spelling_group(self, word: bytes) -> int:
         return self.sizes.single_words + zlib.crc32(word[-3:]) % self.sizes.spelling_groups
@@ -104,8 +116,8 @@ def most_frequent(words: DataFrame, sizes: ModelSizes) -> Vocabulary:
         if total > sizes.shared_words:
             least = row["level"] + 1
             break
-    rows = words.where(level >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    return Vocabulary([bytes(w) for w in rows["word"]], rows["n"].tolist(), sizes)
+    rows = words.where(level >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return Vocabulary(rows["word"].to_pylist(), rows["n"].to_numpy(), sizes)
 
 
 def count_unit_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -122,9 +134,9 @@ def count_unit_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         for at in range(0, len(pairs), 100_000):
             yield pd.DataFrame({"pair": pairs[at : at + 100_000], "n": seen[pairs[at : at + 100_000]]})
 
-    rows = texts.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(units * units)
-    counts[rows["pair"].to_numpy(dtype=np.int64)] = rows["n"]
+    counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
     return counts.reshape(units, units)
 
 
@@ -256,9 +268,8 @@ def score_texts(docs: DataFrame, sizes: ModelSizes = ModelSizes()) -> DataFrame:
     training = texts.where(~F.col("held_out")).select("text")
     words = settled(count_words(training))
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    vocabulary = most_frequent(words, sizes)
-    if END not in vocabulary.place:  # nothing to learn from
-        vocabulary = Vocabulary([END], [0], sizes)
+    # Without training texts, the end is the only word and has not been seen.
+    vocabulary = most_frequent(words, sizes) if tokens else Vocabulary([END], np.zeros(1), sizes)
     model = ClassModel.fit(vocabulary, count_unit_pairs(training, vocabulary))
     base_total = float(np.log10(tokens + 0.5 * (types + 1)))
     sums = texts.mapInPandas(

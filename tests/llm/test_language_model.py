@@ -47,7 +47,7 @@ def test_probabilities_after_a_word_add_up_to_one():
     stream = rng.integers(0, 5, 5000)
     counts = np.zeros((6, 6))
     np.add.at(counts, (stream, np.roll(stream, -1)), 1)
-    vocabulary = Vocabulary(words, counts.sum(axis=0)[:5].astype(int).tolist(), sizes)
+    vocabulary = Vocabulary(words, counts.sum(axis=0)[:5], sizes)
     model = ClassModel.fit(vocabulary, counts)
     in_class = np.zeros(2)
     for unit, n in enumerate(vocabulary.counts[:5]):
