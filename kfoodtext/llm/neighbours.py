@@ -122,8 +122,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 2048,
-                    block_rows: int = 1024) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 8192,
+                    block_rows: int = 512) -> DataFrame:
     """The ``k`` vectors with the largest inner product with each query, itself left out.
 
     ``vectors`` and ``queries``: ``vec_id, embedding``; other columns are
