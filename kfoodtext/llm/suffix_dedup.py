@@ -24,14 +24,18 @@ from kfoodtext.sources.tables import read_table
 _GRAM = 48
 _FACTOR = 0x9E3779B97F4A7C15
 _PLACE_BITS = 26
+_MOST_SYMBOLS = (1 << 21) - 1
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by the difference-cover algorithm.
 
-    ``symbols`` are positive integers below 2^21, and fewer than 2^21 of them.
+    ``symbols`` are positive integers below 2^21, and fewer than 2^21 of them;
+    more would not fit the keys that are sorted, and are an error.
     """
     n = len(symbols)
+    if n > _MOST_SYMBOLS:
+        raise ValueError(f"a suffix array may have up to {_MOST_SYMBOLS} symbols, not {n}")
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: symbols[i:].tolist()), dtype=np.int64)
     s = np.r_[symbols, 0, 0, 0].astype(np.uint64)
@@ -145,24 +149,34 @@ def _find_anchors(length: int):
     return find
 
 
-def _repeats_in_shard(length: int):
+def _repeats_in_shard(length: int, most_symbols: int):
+    """Search a shard's pieces in runs of whole anchors; a run has at most ``most_symbols`` symbols, as has each anchor."""
+
     def find(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values("gram", kind="stable")
         pieces = [bytes(p) for p in shard["piece"]]
+        symbols = np.r_[0, np.cumsum([len(p) + 1 for p in pieces])]
+        edges = [*(np.flatnonzero(np.diff(shard["gram"].to_numpy())) + 1).tolist(), len(pieces)]
+        found, start = [], 0
+        for edge, following in zip(edges, [*edges[1:], None]):
+            if following is None or symbols[following] - symbols[start] > most_symbols:
+                found += repeated_starts(pieces[start:edge], length)
+                start = edge
         spans = []
-        for piece, n, starts in zip(pieces, shard["n"], repeated_starts(pieces, length)):
+        for piece, n, starts in zip(pieces, shard["n"], found):
             if n > 1:  # the whole piece occurs elsewhere
                 spans.append([{"start": 0, "stop": len(piece)}])
                 continue
             cuts = np.flatnonzero(np.diff(starts) > 1)
             runs = zip(starts[np.r_[0, cuts + 1]], starts[np.r_[cuts, -1]] + length) if len(starts) else ()
             spans.append([{"start": int(a), "stop": int(b)} for a, b in merge_spans(list(runs))])
-        return pd.DataFrame({"digest": shard["digest"], "n": shard["n"], "spans": spans})
+        return pd.DataFrame({"digest": shard["digest"].to_numpy(), "n": shard["n"].to_numpy(), "spans": spans})
 
     return find
 
 
 def _spans_of_frequent_anchors(pieces: DataFrame, length: int) -> DataFrame:
-    """The same as a shard's search for pieces whose anchor has too many for one task: each string is counted."""
+    """The same as a shard's search for pieces whose anchor has too many bytes for one suffix array: each string is counted."""
     starts = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("start")
     strings = pieces.select("digest", "n", "piece", starts).select(
         "digest", "n", "start", F.unhex(F.sha2(F.expr(f"substring(piece, start + 1, {length})"), 256)).alias("string")
@@ -173,8 +187,12 @@ def _spans_of_frequent_anchors(pieces: DataFrame, length: int) -> DataFrame:
     )
 
 
-def repeated_spans(keyed: DataFrame, length: int, shard_bytes: int = 1_000_000, most_pieces: int = 20_000) -> DataFrame:
-    """``id, hash, spans``: for each document with repeated strings, the bytes they cover."""
+def repeated_spans(keyed: DataFrame, length: int, shard_bytes: int = 1_000_000, most_symbols: int = _MOST_SYMBOLS) -> DataFrame:
+    """``id, hash, spans``: for each document with repeated strings, the bytes they cover.
+
+    Shards have ``shard_bytes`` on average. Anchors whose pieces have more than
+    ``most_symbols`` bytes and ends are not sorted; their strings are counted.
+    """
     spark = keyed.sparkSession
     folder = new_run_dir(spark, "repeats")
 
@@ -197,12 +215,13 @@ def repeated_spans(keyed: DataFrame, length: int, shard_bytes: int = 1_000_000,
         .withColumn("digest", F.unhex(F.sha2("piece", 256))), "places"
     )
     pieces = written(places.groupBy("gram", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("n")), "pieces")
-    crowded = renewed(pieces.groupBy("gram").count().where(F.col("count") > most_pieces).select("gram"))
+    symbols = F.sum(F.octet_length("piece") + 1)
+    crowded = renewed(pieces.groupBy("gram").agg(symbols.alias("symbols")).where(F.col("symbols") > most_symbols).select("gram"))
     size = pieces.agg(F.coalesce(F.sum(F.octet_length("piece")), F.lit(0))).first()[0]
     shard = F.pmod(F.xxhash64("gram"), F.lit(max(1, -(-size // shard_bytes))))
     found = written(
         pieces.join(crowded, "gram", "left_anti").groupBy(shard.alias("shard"))
-        .applyInPandas(_repeats_in_shard(length), "digest binary, n long, spans array<struct<start: int, stop: int>>")
+        .applyInPandas(_repeats_in_shard(length, most_symbols), "digest binary, n long, spans array<struct<start: int, stop: int>>")
         .unionByName(_spans_of_frequent_anchors(pieces.join(crowded, "gram"), length)), "found"
     ).where(F.size("spans") > 0)
     covered = lookup_join(places.select("id", "hash", "first", "digest"), found, "digest", "n", places.count())

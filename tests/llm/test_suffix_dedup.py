@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kfoodtext.llm import suffix_dedup
@@ -20,6 +21,23 @@ def test_suffix_arrays_equal_sorted_suffixes():
             assert suffix_array(np.array(s, dtype=np.int64)).tolist() == sorted(range(n), key=lambda i: s[i:])
 
 
+def test_a_suffix_array_refuses_more_symbols_than_its_keys_hold():
+    with pytest.raises(ValueError, match="2097151"):
+        suffix_array(np.ones(1 << 21, dtype=np.int64))
+
+
+def test_a_shard_above_the_limit_is_searched_anchor_by_anchor():
+    rng = np.random.default_rng(2)
+    pieces = [rng.bytes(700) for _ in range(4000)]
+    repeated = range(0, 4000, 400)
+    for i in repeated:
+        pieces[i + 40] = pieces[i + 40][:200] + pieces[i][100:500] + pieces[i + 40][600:]
+    shard = pd.DataFrame({"gram": np.arange(4000) % 40, "digest": [b"%d" % i for i in range(4000)], "piece": pieces, "n": 1})
+    found = suffix_dedup._repeats_in_shard(400, (1 << 21) - 1)(shard)
+    spans = {int(digest): own for digest, own in zip(found["digest"], found["spans"]) if own}
+    assert spans == {i: [{"start": 100, "stop": 500}] for i in repeated} | {i + 40: [{"start": 200, "stop": 600}] for i in repeated}
+
+
 def by_counting(rows, length):
     texts = [(i, (t or "").encode()) for i, t in rows]
     seen = Counter(t[i : i + length] for _, t in texts for i in range(len(t) - length + 1))
