@@ -44,3 +44,30 @@ def test_changed_wordings_are_found_down_to_the_limit(spark):
     size = len(TemplateIndex({"GPL": LICENSE_NOTICES["GPL"]}, ScanSettings()).shingles[0])
     assert got == [(1, "GPL", round(1 - 5 / size, 2)), (2, "GPL", 1.0), (2, "GPL", 1.0)]
     assert scan_licenses(df.limit(0)).collect() == []
+
+
+def test_standard_headers_name_their_licence_and_version(spark):
+    gnu = (
+        "This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by "
+        "the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
+    )
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    headers = [
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance'),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                'documentation files (the "Software"), to deal in the Software without restriction, including without limitation'),
+        ("GPL-2.0", gnu.format("program", ";", "General Public License", ";", "2")),
+        ("GPL-3.0", gnu.format("program", ":", "General Public License", ",", "3")),
+        ("LGPL-2.1", gnu.format("library", ";", "Lesser General Public License", ";", "2.1")),
+        ("LGPL-3.0", gnu.format("library", ":", "Lesser General Public License", ",", "3")),
+        ("AGPL-3.0", gnu.format("program", ":", "Affero General Public License", ",", "3")),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"),
+        ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"),
+        ("CC-BY-4.0", creative.format("")), ("CC-BY-SA-4.0", creative.format("-ShareAlike")),
+        ("CC-BY-NC-4.0", creative.format("-NonCommercial")), ("CC-BY-ND-4.0", creative.format("-NoDerivatives")),
+        ("CC-BY-NC-SA-4.0", creative.format("-NonCommercial-ShareAlike")),
+    ]
+    assert {name for name, _ in headers} == set(LICENSE_NOTICES) - {"GPL"}
+    df = spark.createDataFrame([(i, f"/* {text} */ int main") for i, (_, text) in enumerate(headers)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in scan_licenses(df).collect() if r.license != "GPL"}
+    assert got == {(i, name) for i, (name, _) in enumerate(headers)}
