@@ -7,10 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kfoodtext.session import work_root
+from kfoodtext.session import new_run_dir, work_root
 
 
 def renewed(df: DataFrame) -> DataFrame:
@@ -24,6 +24,33 @@ def settled(df: DataFrame) -> DataFrame:
     return renewed(df.checkpoint(eager=True))
 
 
+class RunTables:
+    """Tables that one run of a job writes for itself, each dropped after its last reader to free the disk."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = new_run_dir(spark, label)
+        self.names: set[str] = set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written to shared storage and read back from there."""
+        df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
+        self.names.add(name)
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this object wrote, and the shuffle files of steps that are over.
+
+        Spark deletes shuffle files once the driver's JVM has collected the
+        plans that made them, which it would otherwise rarely do.
+        """
+        self.names.remove(name)
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        jvm.System.gc()
+
+
 def utf8(text: Column) -> Column:
     """The text's UTF-8 bytes; a null text is empty."""
     return F.coalesce(text.cast("string").cast("binary"), F.lit(b""))

@@ -16,15 +16,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kfoodtext.llm.shared import renewed, slices_of, utf8
+from kfoodtext.llm.shared import RunTables, renewed, slices_of, utf8
 from kfoodtext.operators.skew import lookup_join
-from kfoodtext.session import new_run_dir, ship_library_by_value
+from kfoodtext.session import ship_library_by_value
 from kfoodtext.sources.tables import read_table
 
 _GRAM = 48
 _FACTOR = 0x9E3779B97F4A7C15
 _PLACE_BITS = 26
 _MOST_SYMBOLS = (1 << 21) - 1
+_SLICE_BYTES = 1 << 19  # as much text is searched for anchors at once
+_MOST_STRINGS = 4096  # in a row that share an anchor's text, as in a run of one character
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -98,11 +100,16 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def anchor_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all strings of ``length`` bytes: text, anchor hash, and the first and last string it stands for."""
+def anchor_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """The anchors of all strings of ``length`` bytes: text, anchor hash, the first and last string it stands for, and places.
+
+    Neighbouring strings whose anchors have the same hash belong together, up to
+    4,096 of them. ``places`` is 1 if they share one anchor and more if the same
+    bytes serve them in several places, so that the strings may be equal.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return (np.zeros(0, dtype=np.int64),) * 4
+        return (np.zeros(0, dtype=np.int64),) * 5
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     ends = np.cumsum(sizes)
     # The hash of a gram is a polynomial in its bytes modulo 2^64, taken from running sums.
@@ -121,10 +128,16 @@ def anchor_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray
     anchor = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), sizes)[: len(anchor)]
     inside = np.arange(len(anchor)) + length <= ends[owner]
-    start = np.flatnonzero(inside & np.r_[True, (np.diff(anchor) != 0) | (np.diff(owner) != 0)])
-    last = np.flatnonzero(inside & np.r_[(np.diff(anchor) != 0) | (np.diff(owner) != 0) | ~inside[1:], True])
+    own = grams[anchor]
+    changes = np.r_[True, (np.diff(own) != 0) | (np.diff(owner) != 0)]
+    since = np.arange(len(anchor))
+    since -= np.maximum.accumulate(np.where(changes, since, 0))
+    changes |= since % _MOST_STRINGS == 0
+    start = np.flatnonzero(inside & changes)
+    last = np.flatnonzero(inside & np.r_[changes[1:] | ~inside[1:], True])
+    moves = np.cumsum(np.r_[0, np.diff(anchor) != 0])
     before = (ends - sizes)[owner[start]]
-    return owner[start], grams[anchor[start]].view(np.int64), start - before, last - before
+    return owner[start], own[start].view(np.int64), start - before, last - before, 1 + moves[last] - moves[start]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -136,15 +149,26 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def _anchors_in_slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``anchor_runs`` of several short texts, or of one long text in slices that overlap by one byte less than a string."""
+    if len(texts) > 1:
+        yield anchor_runs(texts, length)
+        return
+    for at in range(0, max(1, len(texts[0]) - length + 1), _SLICE_BYTES):
+        owner, gram, first, last, places = anchor_runs([texts[0][at : at + _SLICE_BYTES + length - 1]], length)
+        yield owner, gram, first + at, last + at, places
+
+
 def _find_anchors(length: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in slices_of(batch["text"]):
+            for part in slices_of(batch["text"], _SLICE_BYTES):
                 rows = batch.iloc[part]
-                owner, gram, first, last = anchor_runs(rows["text"].tolist(), length)
-                yield pd.DataFrame({
-                    "id": rows["id"].to_numpy()[owner], "hash": rows["hash"].to_numpy()[owner], "gram": gram, "first": first, "last": last,
-                })
+                for owner, gram, first, last, places in _anchors_in_slices(rows["text"].tolist(), length):
+                    yield pd.DataFrame({
+                        "id": rows["id"].to_numpy()[owner], "hash": rows["hash"].to_numpy()[owner], "gram": gram, "first": first, "last": last,
+                        "places": places,
+                    })
 
     return find
 
@@ -193,37 +217,34 @@ def repeated_spans(keyed: DataFrame, length: int, shard_bytes: int = 1_000_000,
     Shards have ``shard_bytes`` on average. Anchors whose pieces have more than
     ``most_symbols`` bytes and ends are not sorted; their strings are counted.
     """
-    spark = keyed.sparkSession
-    folder = new_run_dir(spark, "repeats")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    anchors = written(
-        keyed.select("id", "hash", "text").mapInPandas(_find_anchors(length), "id long, hash long, gram long, first int, last int"), "anchors"
+    tables = RunTables(keyed.sparkSession, "repeats")
+    anchors = tables.write(
+        keyed.select("id", "hash", "text").mapInPandas(_find_anchors(length), "id long, hash long, gram long, first int, last int, places int"),
+        "anchors",
     )
-    repeated = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = lookup_join(anchors, repeated, "gram", "n", anchors.count()).distinct().groupBy("id", "hash").agg(
+    repeated = anchors.groupBy("gram").agg(F.sum("places").alias("n")).where("n > 1")
+    wanted = lookup_join(anchors.drop("places"), repeated, "gram", "n", anchors.count()).distinct().groupBy("id", "hash").agg(
         F.collect_list(F.struct("gram", "first", "last")).alias("anchors")
     )
     cut = F.transform("anchors", lambda a: F.struct(
         a["gram"].alias("gram"), a["first"].alias("first"), F.substring(F.col("text"), a["first"] + 1, a["last"] - a["first"] + length).alias("piece"),
     ))
-    places = written(
+    places = tables.write(
         keyed.join(wanted, ["id", "hash"]).select("id", "hash", F.explode(cut).alias("a")).select("id", "hash", "a.*")
         .withColumn("digest", F.unhex(F.sha2("piece", 256))), "places"
     )
-    pieces = written(places.groupBy("gram", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("n")), "pieces")
+    tables.drop("anchors")
+    pieces = tables.write(places.groupBy("gram", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("n")), "pieces")
     symbols = F.sum(F.octet_length("piece") + 1)
     crowded = renewed(pieces.groupBy("gram").agg(symbols.alias("symbols")).where(F.col("symbols") > most_symbols).select("gram"))
     size = pieces.agg(F.coalesce(F.sum(F.octet_length("piece")), F.lit(0))).first()[0]
     shard = F.pmod(F.xxhash64("gram"), F.lit(max(1, -(-size // shard_bytes))))
-    found = written(
+    found = tables.write(
         pieces.join(crowded, "gram", "left_anti").groupBy(shard.alias("shard"))
         .applyInPandas(_repeats_in_shard(length, most_symbols), "digest binary, n long, spans array<struct<start: int, stop: int>>")
         .unionByName(_spans_of_frequent_anchors(pieces.join(crowded, "gram"), length)), "found"
     ).where(F.size("spans") > 0)
+    tables.drop("pieces")
     covered = lookup_join(places.select("id", "hash", "first", "digest"), found, "digest", "n", places.count())
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("first")).alias("start"), (s["stop"] + F.col("first")).alias("stop")))
     return covered.select("id", "hash", F.explode(moved).alias("span")).distinct().groupBy("id", "hash").agg(F.collect_list("span").alias("spans"))

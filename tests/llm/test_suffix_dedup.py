@@ -69,5 +69,17 @@ def test_removed_bytes_match_a_count_of_all_strings(spark, monkeypatch, crowded)
     assert got == by_counting(rows, 100)
 
 
+def test_long_texts_are_searched_in_slices(spark):
+    """A run of one character over many slices, and a string on both sides of where slices meet."""
+    rng = np.random.default_rng(9)
+    noise = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    border, shared = suffix_dedup._SLICE_BYTES, noise(450)
+    rows = [(1, "-" * 5_000_000), (2, noise(border - 200) + shared + noise(border)), (3, noise(70) + shared + noise(70))]
+    got = {r.doc_id: r for r in remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[1].n_removed, got[1].n_spans, bytes(got[1].kept)) == (5_000_000, 1, b"")
+    for i, text in rows[1:]:
+        assert (got[i].n_spans, bytes(got[i].kept).decode()) == (1, text.replace(shared, ""))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).collect() == []
