@@ -21,8 +21,9 @@ from kfoodtext.sources.feed import ARTICLE_COLUMNS
 
 
 def row_fingerprint(*cols: str) -> F.Column:
-    """SHA-256 of the row's JSON form; equal rows (nulls equal) give equal keys."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    """SHA-256 of the row's JSON form, times to the microsecond; equal rows (nulls equal) give equal keys."""
+    to_the_microsecond = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), to_the_microsecond), 256)
 
 
 def with_row_fingerprint(articles: DataFrame, name: str = "row_fp") -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kfoodtext.operators import lexicon as lex
 from kfoodtext.operators import mentions as men
-from kfoodtext.operators.tagging import with_rule_tags
+from kfoodtext.operators import surface
+from kfoodtext.operators.tagging import tag_articles, with_rule_tags
 from kfoodtext.session import spread, work_root
 from kfoodtext.sources.lexicon import lexicon_entries as select_entries
+from kfoodtext.sources.lexicon import read_lexicon_tsv
+from kfoodtext.sources.sinks import write_parquet_replace
 from kfoodtext.sources.tables import read_table
-from kfoodtext.sources.tagged import normalize_tag_table, tag_elements
+from kfoodtext.sources.tagged import normalize_tag_table, read_tag_table, tag_elements
 
 
 def entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +42,12 @@ def body_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return men.article_mentions(spread(articles(spark, tables_dir)), lexicon(spark, tables_dir))
 
 
+def run_annotate_job(spark: SparkSession, tags_path: str, lexicon_path: str, labels_path: str) -> None:
+    """Label the tokens of a tag table that are terms of a lexicon file, and replace the table of labels."""
+    terms = lex.build_lexicon(select_entries(read_lexicon_tsv(spark, lexicon_path)))
+    write_parquet_replace(lex.annotate_tokens(tag_elements(read_tag_table(spark, tags_path)), terms), labels_path)
+
+
 # --- the lexicon itself -----------------------------------------------------------
 
 
@@ -198,3 +207,17 @@ SELECT term, list_sort(list(DISTINCT category)) AS categories, arg_max(category,
        count(*) AS n_rows
 FROM e GROUP BY term HAVING count(DISTINCT category) > 1
 """
+
+
+# --- terms that whole tokens miss -------------------------------------------------
+
+
+def lexicon_terms_in_compounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicon words anywhere in article bodies, also inside compounds and before particles."""
+    return surface.terms_in_text(spread(articles(spark, tables_dir).select("uid", "content")), entries(spark, tables_dir))
+
+
+def misspelt_lexicon_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words in article bodies that are one typing slip away from a lexicon term."""
+    tags = tag_articles(spread(articles(spark, tables_dir).select("uid", "content")))
+    return surface.misspelt_terms(tags, lexicon(spark, tables_dir))

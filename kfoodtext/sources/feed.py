@@ -23,10 +23,10 @@ from kfoodtext.functions.text import has_visible_char, parse_utc_timestamp
 FEED_COLUMNS = ("idx", "media", "url", "title", "content", "datetime")
 ARTICLE_COLUMNS = FEED_COLUMNS + ("uid",)
 
-# A quoted field runs to its closing quote and may hold tabs. Where text follows
-# the closing quote, the field is taken as it stands, up to the next tab.
+# A quoted field runs to its closing quote and may hold tabs. Text after the
+# closing quote belongs to the field too, which then keeps its quotes.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = f"\\t({_QUOTED}(?=\\t|\\z)|[^\\t]*+)"
+_FIELD = f"\\t({_QUOTED}[^\\t]*+|[^\\t]*+)"
 
 # Line states: the header (line 1), blank lines, kept records and rejects.
 HEADER, BLANK, KEPT, REJECTED = "header", "blank", "kept", "rejected"

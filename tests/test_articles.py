@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from kfoodtext.operators.articles import row_fingerprint
 from kfoodtext.plans import articles as jobs
 from kfoodtext.sources.tables import read_table
 
@@ -40,6 +41,11 @@ def test_validate(spark, data_dir, rows):
     assert (got.min_datetime, got.max_datetime) == (min(dts), max(dts))
 
 
+def test_rows_a_microsecond_apart_are_two(spark):
+    rows = spark.sql("SELECT 'a' AS uid, TIMESTAMP '2016-01-01 00:00:00.000001' AS datetime UNION ALL SELECT 'a', TIMESTAMP '2016-01-01 00:00:00.000002'")
+    assert rows.select(row_fingerprint("uid", "datetime")).distinct().count() == 2
+
+
 def test_duplicates_and_latest(spark, data_dir, rows):
     groups = defaultdict(list)
     for r in rows:
