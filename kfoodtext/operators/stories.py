@@ -117,3 +117,24 @@ def new_food_hazard_alerts(records: DataFrame, record_mentions: DataFrame, histo
     return pairs.join(known, ["food", "hazard"], "left_anti").join(records, "line_key").select(
         "file_name", "line_no", "food", "hazard", "uid", "url", "datetime"
     )
+
+
+def outlet_lead_times(clusters: DataFrame, articles: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per outlet: ``media, n_stories, n_first, median_lag_hours`` over the hazard stories that several outlets ran.
+
+    An outlet's lag is the time from a story's first publication to its own
+    first one; outlets that were first together both count as first. Rows
+    without an outlet or a date don't count, nor do the dates of 1970 that stand
+    for a missing one.
+    """
+    rows, terms = cluster_rows(clusters, articles, mentions)
+    hazardous = terms.where(F.col("grp") == "hazard").select("cluster").distinct()
+    in_1970 = F.unix_seconds("datetime").between(0, 365 * 86_400 - 1)
+    dated = rows.where(F.col("media").isNotNull() & ~in_1970)
+    own = dated.groupBy("cluster", "media").agg(F.min(F.unix_micros("datetime")).alias("own"))
+    story = own.groupBy("cluster").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    lags = own.join(story.join(hazardous, "cluster", "left_semi"), "cluster").select("media", (F.col("own") - F.col("first")).alias("lag"))
+    return lags.groupBy("media").agg(
+        F.count(F.lit(1)).alias("n_stories"), F.count_if(F.col("lag") == 0).alias("n_first"),
+        (F.median("lag") / 3.6e9).alias("median_lag_hours"),
+    )

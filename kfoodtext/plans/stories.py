@@ -49,3 +49,9 @@ def new_food_hazard_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = spread(lines.select("line_key", "content")).select("line_key", rule_tokens(F.col("content")).alias("tokens"))
     mentions = longest_matches(candidate_spans(tokens, "tokens", keep=("line_key",)), terms, key=("line_key",))
     return stories.new_food_hazard_alerts(lines, mentions, body_mentions(spark, tables_dir))
+
+
+def outlet_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each outlet is first with a hazard story, and how many hours it lags otherwise."""
+    rows = articles(spark, tables_dir)
+    return stories.outlet_lead_times(art.story_clusters(rows), rows, body_mentions(spark, tables_dir))
