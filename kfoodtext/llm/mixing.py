@@ -74,7 +74,9 @@ def knapsack(counts: dict[int, int], budget: int) -> dict[int, int]:
             steps.append((length, part, reach))
             reach |= reach << length * part & window
             left, part = left - part, part * 2
-    total = next(s for gap in range(budget + 1) for s in (budget - gap, budget + gap) if reach >> s & 1)
+    below, above = (reach & (1 << budget + 1) - 1).bit_length() - 1, reach >> budget
+    more = (above & -above).bit_length() - 1  # -1 if no sum reaches the budget
+    total = budget + more if 0 <= more < budget - below else below
     taken: dict[int, int] = {}
     for length, part, before in reversed(steps):
         if not before >> total & 1:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import product
 
 import pytest
@@ -55,3 +56,11 @@ def test_a_mix_meets_its_targets_and_repeats_itself(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_a_budget_of_millions_of_words_is_fitted_at_once():
+    start = time.perf_counter()
+    assert knapsack({5_000_000: 1}, 2_600_000) == {5_000_000: 1}
+    assert knapsack({5_000_000: 1}, 2_400_000) == {}
+    assert knapsack({3: 1, 7: 1}, 5) == {3: 1}
+    assert time.perf_counter() - start < 5
