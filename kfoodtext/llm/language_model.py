@@ -108,7 +108,7 @@ def count_words(texts: DataFrame, most_at_once: int = 300_000) -> DataFrame:
 
 
 def most_frequent(words: DataFrame, sizes: ModelSizes) -> Vocabulary:
-    """The words above a count that at most ``shared_words`` words reach; ties never split."""
+    """The words above a count that at most ``shared_words`` words reach, and a text's end; ties never split."""
     level = F.floor(F.log2("n")).cast("int")
     least, total = 0, 0
     for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
@@ -116,7 +116,7 @@ def most_frequent(words: DataFrame, sizes: ModelSizes) -> Vocabulary:
         if total > sizes.shared_words:
             least = row["level"] + 1
             break
-    rows = words.where(level >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    rows = words.where((level >= least) | (F.col("word") == F.lit(END))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     return Vocabulary(rows["word"].to_pylist(), rows["n"].to_numpy(), sizes)
 
 

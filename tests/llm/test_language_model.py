@@ -40,6 +40,15 @@ def test_base_score_and_held_out_texts(spark, data_dir, shared_words):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_few_texts_with_many_words(spark):
+    """Every word is as frequent as the ends of the texts, or more, so that words alone would fill the shared counts."""
+    rows = [(i, " ".join(f"w{n}" for n in range(500)) * 2) for i in range(6)]
+    want = base_scores(rows)
+    for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), ModelSizes(4, 2, 2, 3)).collect():
+        assert tuple(r)[1:5] == want[r.doc_id][:4] and r.base_score == pytest.approx(want[r.doc_id][4], rel=1e-9)
+        assert math.isfinite(r.score)
+
+
 def test_probabilities_after_a_word_add_up_to_one():
     words = [END, b"a", b"b", b"c", b"d"]
     rng = np.random.default_rng(0)
