@@ -71,3 +71,29 @@ def test_neighbours_follow_bm25():
 
 def test_an_empty_table_gives_no_rows(spark, content):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), content).collect() == []
+
+
+def test_related_documents_from_different_files_share_sequences(spark, content, scratch):
+    """Made-up topics of rare words; every file has one document of each topic among unrelated ones."""
+    rnd = random.Random(2)
+    words = [f"{a}{b}{c}" for a in ("zor", "quil", "vex", "plim") for b in ("anth", "umber", "ost", "ique") for c in ("ia", "ette", "oid", "gram", "wick")]
+    rnd.shuffle(words)
+    common = "the of and to in a is that for it as was with be by on not he".split()
+    topic = lambda t: " ".join(rnd.choices(words[t * 4 : t * 4 + 4] + common, k=300))
+    rows = [(file * 100 + t, topic(t)) for file in range(6) for t in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(6, "doc_id").write.parquet(f"{scratch}/docs")
+    together = defaultdict(set)
+    for r in pack_documents(spark.read.parquet(f"{scratch}/docs"), content, shard_tokens=30_000).collect():
+        together[r.sequence_id].add(r.doc_id)
+    pairs = [(a, b) for ids in together.values() for a in ids for b in ids if a < b]
+    related = sum(a % 100 == b % 100 for a, b in pairs) / len(pairs)
+    assert related > 0.3  # 0.04 by chance
+    assert any(a // 100 != b // 100 for a, b in pairs if a % 100 == b % 100)
+
+
+def test_only_as_many_neighbours_as_fit():
+    rng = np.random.default_rng(1)
+    index = BM25Index([rng.integers(0, 40, 12) for _ in range(60)])
+    unused = np.arange(60) > 9
+    everything = index.neighbours(3, unused, 60).tolist()
+    assert min(everything) > 9 and index.neighbours(3, unused, 7).tolist() == everything[:7]
