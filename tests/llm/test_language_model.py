@@ -10,7 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kfoodtext.llm.language_model import END, ClassModel, ModelSizes, Vocabulary, exchange_clusters, score_texts
+from kfoodtext.llm.language_model import (
+    END, ClassModel, ModelSizes, Vocabulary, count_words, exchange_clusters, fit_classes, most_frequent, score_texts,
+)
 
 
 def tokens(text):
@@ -82,3 +84,43 @@ def test_odd_rows(spark):
     held_out = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 5 == 1)
     alone = score_texts(spark.createDataFrame([(held_out, "x y")], "doc_id long, text string")).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in alone] == [(3, 0, 0)]
+
+
+@pytest.mark.parametrize("rounds", [1, 2])
+def test_score_equals_a_direct_calculation(spark, small_dir, rounds):
+    """Most words are outside the shared part, so that their counts and classes are joined."""
+    sizes = ModelSizes(32, 16, 8, 100, 3, rounds)
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text")
+    texts = {r.doc_id: tokens(r.text) for r in docs.collect()}
+    training = [(" ".join(t.decode() for t in words[:-1]).encode(),) for i, words in texts.items() if zlib.crc32(str(i).encode()) % 5 != 1]
+    training = spark.createDataFrame(training, "text binary")
+    model, table = fit_classes(training, *most_frequent(count_words(training), sizes))
+    table = {bytes(r.word): (r.n, r.own) for r in table.collect()}
+    assert table.keys() == {t for i, words in texts.items() if zlib.crc32(str(i).encode()) % 5 != 1 for t in words}
+    size = Counter()
+    for n, own in table.values():
+        size[own] += n
+    assert [size[c] + 0.5 for c in range(8)] == pytest.approx((10**model.size).tolist())
+    for r in score_texts(docs, sizes).collect():
+        want, before = 0.0, END
+        for word in texts[r.doc_id]:
+            context = int(model.classes(*model.vocabulary.look_up([before]), before=True)[0])
+            n, own = table.get(word) or (0, int(model.classes(*model.vocabulary.look_up([word]))[0]))
+            want += model.transition[context, own] - math.log10(size[own] + 0.5) + math.log10(max(n - 0.5, 0.5))
+            before = word
+        assert r.score == pytest.approx(want, rel=1e-9)
+
+
+def test_rare_words_join_the_frequent_word_they_are_used_like(spark):
+    """Made-up sentences: 40 rare colours stand where crimson does, 40 rare names where maria does; all end alike."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(4000):
+        kind = i % 2
+        rare = f"{'cn'[kind]}{rng.integers(40)}xyz"
+        rows.append((" ".join(["the", rng.choice([rare, ("crimson", "maria")[kind]]), ("stone", "runs")[kind], ("lies", "home")[kind]]).encode(),))
+    training = spark.createDataFrame(rows, "text binary")
+    _, table = fit_classes(training, *most_frequent(count_words(training), ModelSizes(8, 4, 10, 20)))
+    own = {bytes(r.word).decode(): r.own for r in table.collect()}
+    colours, names = ({c for w, c in own.items() if w.endswith("xyz") and w[0] == first} for first in "cn")
+    assert colours == {own["crimson"]} and names == {own["maria"]} and colours != names
