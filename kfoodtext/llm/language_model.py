@@ -32,7 +32,7 @@ from kfoodtext.sources.tables import read_table
 
 END = b""  # ends every text, and is what the first word follows
 _BY_COUNT = [("n", "descending"), ("word", "ascending")]
-_TOKENS_AT_ONCE = 1 << 22
+_TOKENS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -257,29 +257,38 @@ def word_contexts(texts: DataFrame, model: ClassModel) -> DataFrame:
     sides = 2 * model.vocabulary.sizes.classes
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shared = list(model.vocabulary.place)
+        shared, others, keys = list(model.vocabulary.place), {}, []
+
+        def packed() -> Iterator[pd.DataFrame]:
+            found, n = np.unique(np.concatenate(keys), return_counts=True)
+            names, word, entries = list(others), found // sides, ((found % sides << 24) + n).astype("<u4").tobytes()
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            stops = np.r_[starts[1:], len(word)]
+            for some in range(0, len(starts), 50_000):
+                rows = slice(some, some + 50_000)
+                yield pd.DataFrame({
+                    "word": [shared[w] if w < len(shared) else names[w - len(shared)] for w in word[starts[rows]].tolist()],
+                    "contexts": [entries[4 * a : 4 * b] for a, b in zip(starts[rows].tolist(), stops[rows].tolist())],
+                })
+
         for batch in batches:
-            for part in slices_of(batch["text"], 16_000_000):
+            for part in slices_of(batch["text"]):
                 tokens = _tokens(batch["text"].iloc[part].tolist())[0]
                 at, absent, groups = model.vocabulary.look_up(tokens)
                 beside = model.classes(at, absent, groups)
-                # The last end is followed by the first word, as every end is by the next text's.
-                before, after = np.roll(beside, 1), np.roll(beside, -1) + sides // 2
-                others: dict[bytes, int] = {}
                 at[absent] = [len(shared) + others.setdefault(tokens[i], len(others)) for i in absent.tolist()]
-                names = list(others)
+                del tokens
+                # The last end is followed by the first word, as every end is by the next text's.
+                beside = np.stack([np.roll(beside, 1), np.roll(beside, -1) + sides // 2]) + at * sides
                 for start in range(0, len(at), _TOKENS_AT_ONCE):
-                    run = slice(start, start + _TOKENS_AT_ONCE)
-                    keys, n = np.unique(np.r_[at[run] * sides + before[run], at[run] * sides + after[run]], return_counts=True)
-                    word, entries = keys // sides, ((keys % sides << 24) + n).astype("<u4").tobytes()
-                    starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-                    stops = np.r_[starts[1:], len(word)]
-                    for some in range(0, len(starts), 100_000):
-                        rows = slice(some, some + 100_000)
-                        yield pd.DataFrame({
-                            "word": [shared[w] if w < len(shared) else names[w - len(shared)] for w in word[starts[rows]].tolist()],
-                            "contexts": [entries[4 * a : 4 * b] for a, b in zip(starts[rows].tolist(), stops[rows].tolist())],
-                        })
+                    keys.append(beside[:, start : start + _TOKENS_AT_ONCE].ravel())
+                    if sum(map(len, keys)) >= 2 * _TOKENS_AT_ONCE:
+                        yield from packed()
+                        keys.clear()
+                if not keys:
+                    others.clear()
+        if keys:
+            yield from packed()
 
     return texts.mapInPandas(gather, "word binary, contexts binary")
 
