@@ -8,8 +8,9 @@ each word that is not very rare moves to the class that suits it best. All words
 of a round move at once, against the classes as they were before it.
 
 Counts and classes cover the whole vocabulary: the frequent part goes to every
-task, the rest is joined. Only as the word before another does a word outside
-the frequent part stand for its spelling group.
+task, the rest is joined. As the word before another, a word counts with the
+class it had before the last round; outside the frequent part, with that of its
+spelling group.
 """
 
 from __future__ import annotations
