@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from kfoodtext.session import ship_library_by_value
 from kfoodtext.sources.tables import read_table
 
 _WORD = re.compile(rb"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+_VERSION = re.compile(r"-[0-9.]+$")
 _FIRST_BITS = 16
 
 
@@ -74,9 +76,10 @@ class TemplateIndex:
             hashes = np.concatenate([shingle_hashes(list(s), settings.shingle_words) for s in shingles])
             self.minima.append([(hashes * factor).min() for factor in self.factors])
 
-    def _runs(self, words: list[bytes]) -> set[tuple[bytes, ...]]:
+    def _runs(self, words: list[bytes]) -> dict[tuple[bytes, ...], int]:
+        """Each shingle's last place in a wording."""
         size = self.settings.shingle_words
-        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+        return {tuple(words[i : i + size]): i for i in range(len(words) - size + 1)}
 
     def candidates(self, hashes: np.ndarray, usable: np.ndarray) -> set[tuple[int, int, int]]:
         """``template, start, stop``: runs of shingles whose MinHash equals a template's in some band."""
@@ -100,18 +103,59 @@ class TemplateIndex:
                     found.update((i, at * span, (at + 2) * span) for i, m in zip(members, minima) if m == windows[at])
         return found
 
-    def verify(self, words: list[bytes], template: int, start: int, stop: int) -> Iterator[tuple[int, int, float]]:
-        """``first word, last word, containment`` of each notice between two shingles that has enough of the template."""
+    def verify(self, words: list[bytes], template: int, start: int, stop: int) -> Iterator[tuple[list[int], float]]:
+        """``places, containment`` of each notice between two shingles that has enough of the template's shingles."""
         size, wanted = self.settings.shingle_words, self.shingles[template]
-        hits = [i for i in range(max(0, start), min(stop, len(words) - size + 1)) if tuple(words[i : i + size]) in wanted]
-        while hits:
-            near = [i for i in hits if i < hits[0] + 2 * len(wanted)]
-            part = len({tuple(words[i : i + size]) for i in near}) / len(wanted)
-            if part >= self.settings.containment:
-                yield near[0], near[-1] + size - 1, part
-                hits = hits[len(near):]
-            else:
-                hits = hits[1:]
+        runs = ((i, tuple(words[i : i + size])) for i in range(max(0, start), min(stop, len(words) - size + 1)))
+        held: deque[tuple[int, tuple[bytes, ...]]] = deque()
+        times: Counter[tuple[bytes, ...]] = Counter()
+
+        def drop_first() -> None:
+            run = held.popleft()[1]
+            times[run] -= 1
+            if not times[run]:
+                del times[run]
+
+        def notice() -> tuple[list[int], float] | None:
+            part = len(times) / len(wanted)
+            return ([i for i, _ in held], part) if part >= self.settings.containment else None
+
+        for i, run in runs:
+            if run not in wanted:
+                continue
+            # A notice is over where the wording starts again, or too far from the notice's start.
+            over = held and (wanted[run] <= wanted[held[-1][1]] or i >= held[0][0] + 2 * len(wanted))
+            if over and (found := notice()):
+                yield found
+                held.clear()
+                times.clear()
+            while held and i >= held[0][0] + 2 * len(wanted):
+                drop_first()
+            held.append((i, run))
+            times[run] += 1
+            while times[held[0][1]] > 1:
+                drop_first()
+        if held and (found := notice()):
+            yield found
+
+
+def _best_of_each_place(notices: list[dict], n_words: int, size: int) -> list[dict]:
+    """``notices`` without those that share words with a notice of another licence with a higher containment.
+
+    Versions of a licence are one licence here, so its name and its version can both be reported.
+    """
+    families = [_VERSION.sub("", notice["license"]) for notice in notices]
+    numbers = {family: i for i, family in enumerate(sorted(set(families)))}
+    words = [np.unique(np.add.outer(notice.pop("places"), np.arange(size))) for notice in notices]
+    best, holder = np.zeros(n_words), np.full(n_words, -1)
+    order = sorted(range(len(notices)), key=lambda i: notices[i]["containment"])
+    for i in order:
+        best[words[i]], holder[words[i]] = notices[i]["containment"], numbers[families[i]]
+
+    def beaten(i: int) -> bool:
+        return bool(np.any((best[words[i]] > notices[i]["containment"]) & (holder[words[i]] != numbers[families[i]])))
+
+    return [notice for i, notice in enumerate(notices) if not beaten(i)]
 
 
 def _notices_in(texts: list[bytes], index: TemplateIndex) -> list[list[dict]]:
@@ -140,17 +184,19 @@ def _notices_in(texts: list[bytes], index: TemplateIndex) -> list[list[dict]]:
     found: list[dict[tuple[str, int], dict]] = [{} for _ in texts]
     for (text, template), runs in spans.items():
         for low, high in runs:
-            for first, last, part in index.verify(own[text], template, low, high):
-                notice = {"license": index.names[template], "first": first, "last": last, "containment": part}
+            for places, part in index.verify(own[text], template, low, high):
+                first, last = places[0], places[-1] + size - 1
+                notice = {"license": index.names[template], "first": first, "last": last, "containment": part, "places": places}
                 best = found[text].setdefault((notice["license"], first), notice)
                 if part > best["containment"]:
                     found[text][notice["license"], first] = notice
-    for text, notices in enumerate(found):
+    kept = [_best_of_each_place(list(notices.values()), len(words), size) if notices else [] for notices, words in zip(found, own)]
+    for text, notices in zip(texts, kept):
         if notices:
-            places = [m.span() for m in _WORD.finditer(texts[text].lower())]
-            for notice in notices.values():
+            places = [m.span() for m in _WORD.finditer(text.lower())]
+            for notice in notices:
                 notice["start"], notice["stop"] = places[notice.pop("first")][0], places[notice.pop("last")][1]
-    return [sorted(notices.values(), key=lambda n: (n["start"], n["license"])) for notices in found]
+    return [sorted(notices, key=lambda n: (n["start"], n["license"])) for notices in kept]
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, settings: ScanSettings = ScanSettings()) -> DataFrame:
@@ -158,8 +204,9 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
 
     ``docs``: ``doc_id, text``; other columns are ignored. ``notices`` lists
     wordings by licence, each of at least one shingle. Case and punctuation do
-    not count. Null and empty texts have no notice, and a repeated row reports
-    its notices again. Output, one row per notice: ``doc_id, license, start,
+    not count. Where notices of several licences overlap, as the headers of one
+    family do, the one with the highest containment counts. Null and empty texts
+    have no notice, and a repeated row reports its notices again. Output, one row per notice: ``doc_id, license, start,
     stop`` (offsets in the text's UTF-8 bytes) and ``containment``, the part of
     the wording's shingles that the text has there.
     """

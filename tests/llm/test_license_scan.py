@@ -68,6 +68,46 @@ def test_standard_headers_name_their_licence_and_version(spark):
         ("CC-BY-NC-SA-4.0", creative.format("-NonCommercial-ShareAlike")),
     ]
     assert {name for name, _ in headers} == set(LICENSE_NOTICES) - {"GPL"}
+    headers.append(("LGPL-3.0", gnu.format("program", ":", "Lesser General Public License", ",", "3")))
     df = spark.createDataFrame([(i, f"/* {text} */ int main") for i, (_, text) in enumerate(headers)], "doc_id long, text string")
-    got = {(r.doc_id, r.license) for r in scan_licenses(df).collect() if r.license != "GPL"}
-    assert got == {(i, name) for i, (name, _) in enumerate(headers)}
+    got = {(r.doc_id, r.license) for r in scan_licenses(df).collect()}
+    unversioned = {(i, "GPL") for i, (name, _) in enumerate(headers) if name.startswith("GPL")}
+    assert got == {(i, name) for i, (name, _) in enumerate(headers)} | unversioned
+
+
+def test_random_texts_give_the_notices_of_a_full_search(spark):
+    rnd = random.Random(11)
+    notices = {name: [" ".join(f"{name}{i}" for i in range(size))] for name, size in (("a", 9), ("b", 14), ("c", 30))}
+    texts = []
+    for _ in range(300):
+        words = []
+        for _ in range(rnd.randrange(5)):
+            run = notices[rnd.choice("abc")][0].split()
+            run = run[rnd.randrange(3):]
+            if rnd.random() < 0.5:
+                run[rnd.randrange(len(run))] = "other"
+            words += run + ["between"] * rnd.randrange(4)
+        texts.append(" ".join(words))
+    whole, scattered = set(), set()  # in as many shingles as the wording has, or in up to twice as many
+    for doc_id, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        for name, (wording,) in notices.items():
+            own = wording.split()
+            wanted = {tuple(own[i : i + 5]) for i in range(len(own) - 4)}
+            for found, width in ((whole, len(wanted)), (scattered, 2 * len(wanted))):
+                windows = (wanted.intersection(runs[i : i + width]) for i in range(len(runs)))
+                if any(len(shared) >= 0.8 * len(wanted) for shared in windows):
+                    found.add((doc_id, name))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in scan_licenses(df, notices).collect()}
+    assert whole <= got <= scattered
+    assert len(whole) > 100
+
+
+def test_a_text_of_very_many_notices_reports_each(spark):
+    rows = [(1, "Released under the MIT License. " * 20_000), (2, f"{LICENSE_NOTICES['GPL'][0]}. " * 5_000)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.license): r["count"] for r in found.groupBy("doc_id", "license").count().collect()} == {
+        (1, "MIT"): 20_000, (2, "GPL"): 5_000
+    }
