@@ -204,9 +204,8 @@ def story_clusters(articles: DataFrame, min_chars: int = 50) -> DataFrame:
     """Connected components of non-empty uids that share a url or a syndicated body.
 
     Each uid joins a hub per url and per body hash; hubs with a single uid
-    link nothing and are dropped before the component rounds. Output, for
-    components of two or more uids: ``uid, cluster`` (its smallest uid) and
-    ``cluster_size``.
+    link nothing. Output, for components of two or more uids: ``uid, cluster``
+    (its smallest uid) and ``cluster_size``.
     """
     from kfoodtext.operators.graph import connected_components, hub_links
 
@@ -218,8 +217,7 @@ def story_clusters(articles: DataFrame, min_chars: int = 50) -> DataFrame:
         F.col("uid").alias("node"), F.concat(F.lit("b:"), F.col("content_hash")).alias("hub")
     )
     members = by_url.unionByName(by_body).distinct()
-    shared = members.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("hub")
-    comps = connected_components(hub_links(members.join(shared, "hub")))
+    comps = connected_components(hub_links(members))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").where(F.col("cluster_size") >= 2).select(
         F.col("node").alias("uid"), F.col("component").alias("cluster"), "cluster_size"

@@ -25,10 +25,12 @@ def hub_links(memberships: DataFrame) -> DataFrame:
 
     ``memberships``: rows ``node, hub`` (a node belongs to a hub, such as an
     article key to its url). Each hub links its nodes to the smallest of them,
-    so a hub of n nodes gives n - 1 links instead of all pairs. Output: ``a, b``.
+    so a hub of n nodes gives n - 1 links instead of all pairs, and a hub of one
+    node none. The nodes of a very large hub stay where they are. Output: ``a, b``.
     """
-    centre = memberships.groupBy("hub").agg(F.min("node").alias("b"))
-    return memberships.join(centre, "hub").where(F.col("node") != F.col("b")).select(F.col("node").alias("a"), "b")
+    members = _checkpoint(memberships.select("node", "hub"))
+    centre = members.groupBy("hub").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n"))
+    return lookup_join(members, centre, "hub", "n", members.count()).where(F.col("node") != F.col("b")).select(F.col("node").alias("a"), "b")
 
 
 def _to_smallest(rows: DataFrame) -> DataFrame:

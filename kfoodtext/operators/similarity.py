@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kfoodtext.functions.text import UNICODE_SPACE_CLASS
+from kfoodtext.session import work_root
 
 
 def shingle_hash_set(body: F.Column, k: int) -> F.Column:
@@ -96,9 +97,14 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8, k: int = 5
     Uids sharing an identical body have similarity 1.
     """
     uid_bodies, bodies = distinct_bodies(articles, k)
-    shingles = bodies.select("body_hash", F.explode(shingle_hash_set(F.col("body"), k)).alias("h"))
-    sigs = minhash_signatures(shingles, bands * rows)
-    similar = exact_jaccard(candidate_pairs(sigs, bands, rows), bodies, k).where(F.col("similarity") >= threshold)
+    spark = articles.sparkSession
+    work_root(spark)  # makes sure a checkpoint folder is set
+    # Shingling costs far more than its input's bytes suggest, so Spark must not merge the bodies into few tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shingles = bodies.repartition(tasks).select("body_hash", F.explode(shingle_hash_set(F.col("body"), k)).alias("h"))
+    sigs = minhash_signatures(shingles, bands * rows).checkpoint()
+    pairs = candidate_pairs(sigs, bands, rows).checkpoint()
+    similar = exact_jaccard(pairs, bodies, k).where(F.col("similarity") >= threshold)
     ua = uid_bodies.select(F.col("uid").alias("u1"), F.col("body_hash").alias("a"))
     ub = uid_bodies.select(F.col("uid").alias("u2"), F.col("body_hash").alias("b"))
     across = similar.join(ua, "a").join(ub, "b").select("u1", "u2", "similarity")
