@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kfoodtext.functions.tagging import rule_tokens
 from kfoodtext.operators import articles as art
 from kfoodtext.operators.tagging import with_rule_tags
+from kfoodtext.operators.word_history import daily_word_sketches, frequent_words
 from kfoodtext.operators.words import text_word_count
 from kfoodtext.session import new_run_dir, spread
 from kfoodtext.sources.sinks import write_parquet_replace
@@ -65,6 +66,14 @@ def content_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_word_count(news_articles(spark, tables_dir).select("content"))
 
 
+def frequent_words_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's 20 most frequent words, from a written table of daily sketches that answers any other range too."""
+    path = new_run_dir(spark, "words") + "/daily_words.parquet"
+    write_parquet_replace(daily_word_sketches(spread(news_articles(spark, tables_dir))), path)
+    days = spark.read.parquet(path).where(F.col("day").isNotNull())
+    return frequent_words(days.withColumn("month", F.date_format("day", "yyyy-MM")), "month")
+
+
 def _media_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(news_articles(spark, tables_dir)).select("media", rule_tokens(F.col("content")).alias("tokens"))
 
