@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from kfoodtext.functions.tagging import NOUN_TAGS
 from kfoodtext.functions.text import normalize_term
 from kfoodtext.operators.sequences import neighbour_pairs
-from kfoodtext.session import ship_library_by_value
+from kfoodtext.operators.skew import lookup_join
+from kfoodtext.session import ship_library_by_value, work_root
 from kfoodtext.sources.tagged import tag_elements
 
 # Noun tags used by collocation, keyword and lexicon-gap reports.
@@ -122,13 +123,15 @@ def tfidf_top_terms(lists: DataFrame, k: int = 5) -> DataFrame:
 
     A document is a uid (all its distinct lists); N counts distinct uids.
     Ties go to the smaller token in binary order. The per-uid limit is a
-    ranked window, which Spark also applies before the shuffle.
+    ranked window, which Spark also applies before the shuffle. Nouns that very
+    many uids hold are looked up without one.
     """
     nouns = tag_elements(lists).where(F.col("tag").isin(*CONTENT_NOUN_TAGS))
-    tf = nouns.groupBy("uid", "token").agg(F.count(F.lit(1)).alias("tf"))
+    work_root(lists.sparkSession)  # makes sure a checkpoint folder is set
+    tf = nouns.groupBy("uid", "token").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
     df = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     n_docs = lists.select(F.count_distinct("uid")).scalar()
-    scored = tf.join(df, "token").select(
+    scored = lookup_join(tf, df, "token", "df", tf.count()).select(
         "uid", "token", (F.col("tf") * F.log(n_docs / F.col("df").cast("double"))).alias("score")
     )
     w = Window.partitionBy("uid").orderBy(F.col("score").desc(), F.col("token"))
