@@ -22,11 +22,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from kfoodtext.functions.tagging import TAG_LIST
+from kfoodtext.operators.tagging import with_tag_lists
 from kfoodtext.session import ship_library_by_value
 
 MODEL_SCHEMA = "kind string, key string, tag string, n long"
@@ -126,7 +129,10 @@ class LatticeTagger:
             for shape, tags in counts["shape"].items()
         }
         self.any_shape = [(tag, -math.log(_UNSEEN / (totals.get(tag, 0) + once + 1))) for tag in self.tags]
-        self.paths = lru_cache(maxsize=1 << 17)(self._paths)
+        # The same costs as vectors over the tags in their order, after a first place for a text's start.
+        self.ends = ["", *self.tags]
+        self.after = np.array([[self.follow[before][tag] for before in self.ends] for tag in self.tags])
+        self.frequent_steps = lru_cache(maxsize=1 << 13)(self._steps)
 
     def edges(self, word: str) -> Iterator[tuple[int, int, list[tuple[str, float]], float]]:
         """Every token that may stand in a word: its start and end, its tags with their costs, and a cost for its letters."""
@@ -142,39 +148,54 @@ class LatticeTagger:
                 for end in sorted(unknown):
                     yield start, end, self.shapes.get(_shape(word[start:end]), self.any_shape), self.letter * min(end - start, _LONGEST_PART)
 
-    def _paths(self, word: str, before: str, first: bool) -> list[tuple[str, float, tuple]]:
-        """The cheapest analysis of a word for each tag it can end in, after a word that ended in the tag ``before``."""
-        best: list[dict[str, tuple[float, tuple]]] = [{} for _ in range(len(word) + 1)]
-        best[0][before] = (0.0, ())
+    def _steps(self, word: str, first: bool) -> tuple[list[tuple[int, slice | list[int], np.ndarray]], list[list[tuple[int, np.ndarray]]]]:
+        """The edges of a word with their costs by tag: from each place all ends, and into each place all starts."""
+        place = {tag: i for i, tag in enumerate(self.tags)}
+        out: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
+        into: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(len(word) + 1)]
         for start, end, tags, letters in self.edges(word):
             side = None if start == 0 and first else self.gap["joined" if start else "space"]
+            costs = np.full(len(self.tags), np.inf)
             for tag, cost in tags:
-                cost += letters + (side[tag] if side else 0.0)
-                if not best[start]:
-                    continue
-                total, last = min((so_far + self.follow[last][tag], last) for last, (so_far, _) in best[start].items())
-                if tag not in best[end] or total + cost < best[end][tag][0]:
-                    best[end][tag] = (total + cost, (best[start][last][1], word[start:end], tag))
-        return [(tag, cost, path) for tag, (cost, path) in best[-1].items()]
+                costs[place[tag]] = cost + (letters + (side[tag] if side else 0.0))
+            out[start][end] = costs
+            into[end].append((start, costs))
+        steps = []
+        for start, costs in out.items():
+            ends = sorted(costs)
+            is_run = ends[-1] - ends[0] + 1 == len(ends)
+            steps.append((start, slice(ends[0], ends[-1] + 1) if is_run else ends, np.array([costs[end] for end in ends])))
+        return steps, into
+
+    def steps(self, word: str, first: bool):
+        """What ``_steps`` gives; kept for the words used last, unless they are long."""
+        return self.frequent_steps(word, first) if len(word) <= _LONGEST_PART else self._steps(word, first)
 
     def tag(self, text: str) -> list[tuple[str, str]]:
         """The ``(token, tag)`` pairs of a text; no token crosses a space, and spaces belong to none."""
         words = [word for word in text.split(" ") if word]
-        ways: dict[str, tuple[float, tuple]] = {"": (0.0, ())}
+        last = np.full(len(self.ends), np.inf)
+        last[0] = 0.0
+        costs = []  # of each word: by place and tag, the cheapest way to get there
         for number, word in enumerate(words):
-            ahead: dict[str, tuple[float, tuple]] = {}
-            for before, (so_far, chain) in ways.items():
-                for tag, cost, path in self.paths(word, before, number == 0):
-                    if tag not in ahead or so_far + cost < ahead[tag][0]:
-                        ahead[tag] = (so_far + cost, (chain, path))
-            ways = ahead
-        _, chain = min(ways.values(), key=lambda way: way[0])
+            best = np.full((len(word) + 1, len(self.ends)), np.inf)
+            best[0] = last
+            for start, ends, own in self.steps(word, number == 0)[0]:
+                ahead = (self.after + best[start]).min(axis=1)
+                best[ends, 1:] = np.minimum(best[ends, 1:], own + ahead)
+            last = best[-1]
+            costs.append(best)
         found = []
-        while chain:
-            chain, path = chain
-            while path:
-                path, token, tag = path
-                found.append((token, tag))
+        tag = int(last.argmin())
+        for number in range(len(words) - 1, -1, -1):
+            word, best = words[number], costs[number]
+            into, end = self.steps(word, number == 0)[1], len(word)
+            while end:
+                starts = [start for start, _ in into[end]]
+                ways = best[starts] + self.after[tag - 1]
+                way = int((ways.min(axis=1) + [cost[tag - 1] for _, cost in into[end]]).argmin())
+                found.append((word[starts[way] : end], self.ends[tag]))
+                end, tag = starts[way], int(ways[way].argmin())
         return found[::-1]
 
 
@@ -187,12 +208,11 @@ def tag_with_lattice(texts: DataFrame, model: DataFrame) -> DataFrame:
     ship_library_by_value()
     rows = texts.sparkSession.sparkContext.broadcast([tuple(r) for r in model.select("kind", "key", "tag", "n").collect()])
 
-    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = LatticeTagger(rows.value)
-        for batch in batches:
-            yield pd.Series([[{"token": t, "tag": g} for t, g in tagger.tag(text)] if text else [] for text in batch])
+        return with_tag_lists(batches, "text", lambda text: tagger.tag(text) if text else [])
 
-    return texts.withColumn("tags", F.pandas_udf(tag, TAG_LIST)("text"))
+    return texts.mapInArrow(tag, StructType([*texts.schema.fields, StructField("tags", TAG_LIST)]))
 
 
 def token_f1(tagged: DataFrame) -> DataFrame:

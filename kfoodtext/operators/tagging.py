@@ -12,10 +12,11 @@ array<struct<token string, tag string>>``, one row per input row:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,26 +67,52 @@ def filter_tags(tagged: DataFrame, pattern: str = NOUN_PARTICLE_TAG_PATTERN) ->
     return tagged.select("uid", keep_tags_matching(F.col("tags"), pattern).alias("tags"))
 
 
-def _arrow_tagger(factory: Callable[[], Any], content_field: str = "content") -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    tag_type = pa.list_(pa.struct([("token", pa.string()), ("tag", pa.string())]))
-
+def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``most_bytes`` of text each; a longer text stands alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most_bytes:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield batch.slice(start)
+
+
+def with_tag_lists(batches: Iterator[pa.RecordBatch], column: str,
+                   tag: Callable[[str | None], Iterable[tuple[str, str]]]) -> Iterator[pa.RecordBatch]:
+    """The batches with a column ``tags``, what ``tag`` gives for each text; only some texts' tokens are held at once."""
+    for batch in batches:
+        for piece in pieces(batch, column):
+            tokens, tags, ends = [], [], [0]
+            for text in piece.column(column).to_pylist():
+                for token, own in tag(text):
+                    tokens.append(token)
+                    tags.append(own)
+                ends.append(len(tokens))
+            elements = pa.StructArray.from_arrays([pa.array(tokens, pa.string()), pa.array(tags, pa.string())], names=["token", "tag"])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), elements)
+            yield pa.RecordBatch.from_arrays([*piece.columns, lists], names=[*piece.schema.names, "tags"])
+
+
+def _arrow_tagger(factory: Callable[[], Any]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         analyser = None
-        for batch in batches:
+
+        def tag(text: str | None) -> Iterable[tuple[str, str]]:
+            nonlocal analyser
             if analyser is None:
                 analyser = factory()
-            uids = batch.column("uid")
-            texts = batch.column(content_field).to_pylist()
-            out = []
-            for text in texts:
-                try:
-                    pairs = analyser.pos(text)
-                except AttributeError:
-                    # Null content makes analysers call a method on None; the
-                    # article is kept with an empty list.
-                    pairs = []
-                out.append([{"token": tok, "tag": tag} for tok, tag in pairs])
-            yield pa.RecordBatch.from_arrays([uids, pa.array(out, type=tag_type)], names=["uid", "tags"])
+            try:
+                return analyser.pos(text)
+            except AttributeError:
+                # Null content makes analysers call a method on None; the
+                # article is kept with an empty list.
+                return []
+
+        for batch in with_tag_lists(batches, "content", tag):
+            yield batch.select(["uid", "tags"])
 
     return run
 

@@ -60,6 +60,13 @@ def test_cheapest_of_all_paths(tagger, text):
     assert found == want
 
 
+def test_a_word_is_searched_once_whatever_precedes_it(tagger, monkeypatch):
+    searched, edges = [], tagger.edges
+    monkeypatch.setattr(tagger, "edges", lambda word: searched.append(word) or edges(word))
+    tagger.tag("새로운 낱말은 앞말과 무관하다")
+    assert len(searched) == len(set(searched))
+
+
 def test_odd_texts(spark, tagger):
     model = spark.createDataFrame([("token", "김치", "NNG", 3), ("after", "", "NNG", 3)], "kind string, key string, tag string, n long")
     texts = [None, "", " ", "  김치   김치 ", "x" * 3000, "김" * 3000, "\n\t😀 a"]
