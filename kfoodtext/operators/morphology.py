@@ -30,7 +30,7 @@ from pyspark.sql.types import StructField, StructType
 
 from kfoodtext.functions.tagging import TAG_LIST
 from kfoodtext.operators.tagging import with_tag_lists
-from kfoodtext.session import ship_library_by_value
+from kfoodtext.session import ship_library_by_value, work_root
 
 MODEL_SCHEMA = "kind string, key string, tag string, n long"
 # Tags of particles, endings and suffixes, which are written together with the token before them.
@@ -62,8 +62,12 @@ def train_lattice_model(lists: DataFrame, most_tokens: int = 500_000) -> DataFra
         t["token"].alias("token"), t["tag"].alias("tag"),
         F.when(i == 0, "").otherwise(F.get("tags", i - 1)["tag"]).alias("before"),
     )))
-    elements = lists.select(place.alias("pos", "e")).select("pos", "e.*")
-    count = F.count(F.lit(1)).alias("n")
+    # Every part is a sum of these counts, which grow with the vocabulary; they are kept, so that the lists are read once.
+    work_root(lists.sparkSession)
+    elements = lists.select(place.alias("pos", "e")).groupBy(
+        (F.col("pos") > 0).alias("inside"), "e.before", "e.token", "e.tag"
+    ).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    count = F.sum("n").alias("n")
     tokens = elements.groupBy(F.col("token").alias("key"), "tag").agg(count)
     gap = F.when(F.col("tag").rlike(ATTACHED_TAG), "joined").otherwise("space")
     frequent = tokens.orderBy(F.desc("n"), "key", "tag").limit(most_tokens)
@@ -75,7 +79,7 @@ def train_lattice_model(lists: DataFrame, most_tokens: int = 500_000) -> DataFra
     parts = {
         "token": frequent,
         "after": elements.groupBy(F.col("before").alias("key"), "tag").agg(count),
-        "gap": elements.where("pos > 0").groupBy(gap.alias("key"), "tag").agg(count),
+        "gap": elements.where("inside").groupBy(gap.alias("key"), "tag").agg(count),
         "shape": tokens.where("n = 1").groupBy(shape.alias("key"), "tag").agg(count),
     }
     model = None

@@ -67,6 +67,19 @@ def test_a_word_is_searched_once_whatever_precedes_it(tagger, monkeypatch):
     assert len(searched) == len(set(searched))
 
 
+def test_training_reads_the_lists_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lists = spark.createDataFrame([([("납", "NNG"), ("은", "JX")],)], "tags array<struct<token:string,tag:string>>")
+    model = train_lattice_model(lists.mapInArrow(count, lists.schema)).collect()
+    assert read.value == 1 and ("gap", "joined", "JX", 1) in map(tuple, model)
+
+
 def test_odd_texts(spark, tagger):
     model = spark.createDataFrame([("token", "김치", "NNG", 3), ("after", "", "NNG", 3)], "kind string, key string, tag string, n long")
     texts = [None, "", " ", "  김치   김치 ", "x" * 3000, "김" * 3000, "\n\t😀 a"]
