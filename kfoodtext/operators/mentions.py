@@ -25,6 +25,7 @@ from kfoodtext.operators.lexicon import (
     matchable,
     with_category_group,
 )
+from kfoodtext.session import work_root
 from kfoodtext.sources.feed import ARTICLE_COLUMNS
 
 
@@ -109,9 +110,11 @@ def food_hazard_events(matches: DataFrame, window: int = 10, key: str = "uid") -
 
     A band join: both sides are bucketed by ``pos // window`` and joined on
     (key, bucket) with the hazard side copied to its neighbouring buckets, so
-    no key's matches are paired all against all.
+    no key's matches are paired all against all. The matches are kept first, so
+    that texts are not searched once for each side.
     """
-    g = with_category_group(matches).select(key, "pos", "term", "grp").distinct()
+    work_root(matches.sparkSession)
+    g = with_category_group(matches).where(F.col("grp").isin("food", "hazard")).select(key, "pos", "term", "grp").distinct().checkpoint()
     food = g.where(F.col("grp") == "food").select(
         key, F.col("pos").alias("food_pos"), F.col("term").alias("food"),
         F.floor(F.col("pos") / window).alias("bucket"),

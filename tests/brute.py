@@ -121,3 +121,15 @@ def group_count(items):
     for it in items:
         counts[it] += 1
     return dict(counts)
+
+
+def counted(spark, rows):
+    """The rows, and an accumulator of how many of them have been read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
