@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kfoodtext.functions.text import utc_day
 from kfoodtext.operators.lexicon import with_category_group
 from kfoodtext.operators.mentions import food_hazard_events
+from kfoodtext.session import work_root
 
 
 def _sorted_set(col: F.Column) -> F.Column:
@@ -87,23 +88,24 @@ def food_hazard_incidents(mentions: DataFrame, most_days_apart: int = 7, window:
     run ends when the pair is not reported for more than ``most_days_apart``
     days. Output: ``food, hazard, first_day, last_day, n_uids, n_media, places``.
     """
-    dated = mentions.where(F.col("datetime").isNotNull())
+    work_root(mentions.sparkSession)
+    dated = mentions.where(F.col("datetime").isNotNull()).checkpoint()  # searched for once, used three times
     pairs = food_hazard_events(dated, window, key="row_fp").select("row_fp", "food", "hazard").distinct()
     rows = dated.select("row_fp", "uid", "media", utc_day(F.col("datetime")).alias("day")).distinct()
-    reports = pairs.join(rows, "row_fp")
+    reports = pairs.join(rows, "row_fp").checkpoint()
     by_day = Window.partitionBy("food", "hazard").orderBy("day")
     days = reports.select("food", "hazard", "day").distinct()
     starts = days.withColumn("starts", F.coalesce(F.date_diff("day", F.lag("day").over(by_day)) > most_days_apart, F.lit(True)).cast("int"))
     runs = starts.select("food", "hazard", "day", F.sum("starts").over(by_day).alias("run"))
-    places = with_category_group(dated).where(F.col("grp") == "place").groupBy("row_fp").agg(F.collect_set("term").alias("places"))
-    return (
-        reports.join(runs, ["food", "hazard", "day"]).join(places, "row_fp", "left").groupBy("food", "hazard", "run")
-        .agg(
-            F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count_distinct("uid").alias("n_uids"),
-            F.count_distinct("media").alias("n_media"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places"),
-        ).drop("run")
+    reports = reports.join(runs, ["food", "hazard", "day"])
+    incident = ["food", "hazard", "run"]
+    totals = reports.groupBy(incident).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count_distinct("uid").alias("n_uids"), F.count_distinct("media").alias("n_media")
     )
+    # Single places, not the lists of all articles, are gathered, so that an incident's set is bounded by the lexicon.
+    places = with_category_group(dated).where(F.col("grp") == "place").select("row_fp", "term").distinct()
+    named = reports.select("row_fp", *incident).join(places, "row_fp").groupBy(incident).agg(_sorted_set(F.col("term")).alias("places"))
+    return totals.join(named, incident, "left").withColumn("places", F.coalesce("places", F.array().cast("array<string>"))).drop("run")
 
 
 def new_food_hazard_alerts(records: DataFrame, record_mentions: DataFrame, history_mentions: DataFrame, window: int = 10) -> DataFrame:

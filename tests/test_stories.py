@@ -14,6 +14,9 @@ from kfoodtext.plans import stories as jobs
 from kfoodtext.plans import tagging as tagging_jobs
 from kfoodtext.sources.tables import read_table
 from tests import brute
+from kfoodtext.operators.stories import food_hazard_incidents
+from datetime import datetime
+from tests.brute import counted
 
 GROUPS = {"ingredient": "food", "dish": "food", "chemical": "hazard", "microbe": "hazard", "radiation": "hazard",
           "district": "place", "city": "place"}
@@ -139,3 +142,13 @@ def test_word_count_over_a_path(spark, scratch):
         fh.write("a b a\nb  a\n")
     ingest_jobs.run_word_count_job(spark, f"{scratch}/in.txt", f"{scratch}/out")
     assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == [": 1", "a: 3", "b: 2"]
+
+
+def test_incidents_read_the_mentions_once(spark):
+    rows = spark.createDataFrame(
+        [("r1", "a_1", "a", datetime(2016, 3, 1), 0, 1, "국", "dish"), ("r1", "a_1", "a", datetime(2016, 3, 1), 2, 1, "납", "chemical"), ("r1", "a_1", "a", datetime(2016, 3, 1), 90, 1, "읍", "city")],
+        "row_fp string, uid string, media string, datetime timestamp, pos int, n_tokens int, term string, category string",
+    )
+    matches, read = counted(spark, rows)
+    found = food_hazard_incidents(matches).collect()
+    assert [(r.food, r.hazard, r.n_uids, r.places) for r in found] == [("국", "납", 1, ["읍"])] and read.value == 3
