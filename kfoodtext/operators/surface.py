@@ -18,6 +18,7 @@ from kfoodtext.operators.lexicon import build_lexicon, matchable
 from kfoodtext.session import ship_library_by_value
 
 _WORD_RUN = re.compile("[가-힣A-Za-z]+")
+_FRAME_ROWS = 20_000  # found words are handed on once there are so many
 
 
 # --- words anywhere in a text -------------------------------------------------------
@@ -54,6 +55,7 @@ def terms_in_text(articles: DataFrame, entries: DataFrame, most_words: int = 500
     if (n := words.count()) > most_words:
         raise ValueError(f"the lexicon has {n} words, more than the {most_words} that are searched for at once")
     categories = {r["word"]: r["category"] for r in words.collect()}
+    columns = ["uid", "start", "word", "compound", "category"]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
@@ -72,7 +74,10 @@ def terms_in_text(articles: DataFrame, entries: DataFrame, most_words: int = 500
                     right = runs[after][1] if after >= 0 and runs[after][1] > stop else stop
                     word = text[start:stop]
                     rows.append((uid, start, word, text[left:right], categories[word]))
-            yield pd.DataFrame(rows, columns=["uid", "start", "word", "compound", "category"])
+                if len(rows) >= _FRAME_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     texts = articles.where(F.col("content").isNotNull()).select("uid", "content")
     if not categories:

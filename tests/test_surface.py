@@ -6,6 +6,7 @@ import random
 import unicodedata
 from collections import defaultdict
 
+from kfoodtext.operators import surface
 from kfoodtext.operators.surface import misspelt_terms, terms_in_text
 from kfoodtext.operators.tagging import tag_articles
 from kfoodtext.plans import lexicon as jobs
@@ -83,3 +84,10 @@ def test_misspelt_terms_equal_an_edit_distance(spark, small_dir):
     }
     found = [tuple(r) for r in misspelt_terms(tags, lexicon).collect()]
     assert len(found) == len(want) > 20 and set(found) == want
+
+
+def test_many_found_words_are_handed_on_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(surface, "_FRAME_ROWS", 2)
+    articles = spark.createDataFrame([(str(i), "김치국 김치") for i in range(5)], "uid string, content string").coalesce(1)
+    entries = spark.createDataFrame([(1, "dish", "김치")], "ordinal int, category string, word string")
+    assert surface.terms_in_text(articles, entries).count() == 10
