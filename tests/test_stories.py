@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from kfoodtext.operators.stories import food_hazard_incidents
 from kfoodtext.operators.tagging import RuleAnalyser
 from kfoodtext.plans import articles as article_jobs
 from kfoodtext.plans import ingest as ingest_jobs
@@ -14,9 +15,6 @@ from kfoodtext.plans import stories as jobs
 from kfoodtext.plans import tagging as tagging_jobs
 from kfoodtext.sources.tables import read_table
 from tests import brute
-from kfoodtext.operators.stories import food_hazard_incidents
-from datetime import datetime
-from tests.brute import counted
 
 GROUPS = {"ingredient": "food", "dish": "food", "chemical": "hazard", "microbe": "hazard", "radiation": "hazard",
           "district": "place", "city": "place"}
@@ -149,6 +147,6 @@ def test_incidents_read_the_mentions_once(spark):
         [("r1", "a_1", "a", datetime(2016, 3, 1), 0, 1, "국", "dish"), ("r1", "a_1", "a", datetime(2016, 3, 1), 2, 1, "납", "chemical"), ("r1", "a_1", "a", datetime(2016, 3, 1), 90, 1, "읍", "city")],
         "row_fp string, uid string, media string, datetime timestamp, pos int, n_tokens int, term string, category string",
     )
-    matches, read = counted(spark, rows)
+    matches, read = brute.counted(spark, rows)
     found = food_hazard_incidents(matches).collect()
     assert [(r.food, r.hazard, r.n_uids, r.places) for r in found] == [("국", "납", 1, ["읍"])] and read.value == 3

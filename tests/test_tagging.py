@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from kfoodtext.functions.tagging import NOUN_PARTICLE_TAG_PATTERN, keep_tags_mat
 from kfoodtext.operators.tagging import (
     RuleAnalyser,
     filter_tags,
+    pieces,
     render_tagged_text,
     tag_articles,
     tag_with_analyser,
@@ -129,3 +131,10 @@ def test_a_long_run_of_syllables_is_tagged_in_linear_time(spark):
     start = time.monotonic()
     tokens = spark.createDataFrame([(text,)], "content string").select(rule_tokens(F.col("content"))).first()[0]
     assert tokens == [text[:-2], "에서"] and time.monotonic() - start < 20
+
+
+def test_batches_are_cut_by_their_text():
+    texts = ["a" * 400, None, "b" * 700, "", "c" * 3000, "d"]
+    cut = [piece.column("text").to_pylist() for piece in pieces(pa.RecordBatch.from_pydict({"text": texts}), "text", 1000)]
+    assert [text for piece in cut for text in piece] == texts
+    assert all(len(piece) == 1 or sum(len(text or "") for text in piece) <= 1000 for piece in cut)
