@@ -180,7 +180,9 @@ def lexicon_lookup(lexicon: DataFrame, max_terms: int = 500_000) -> Callable[[Co
     The lexicon is counted first and refused above ``max_terms``, so the
     literal sets every task receives have a proven bound. Each category's
     terms become one ``isin`` set, which Spark evaluates as a hash set, so a
-    lookup costs the same for ten terms or a million.
+    lookup costs the same for ten terms or a million. The function's
+    ``may_start`` tells whether some term can begin with a given token, by its
+    first two characters.
     """
     terms = matchable(lexicon)
     n = terms.count()
@@ -196,6 +198,8 @@ def lexicon_lookup(lexicon: DataFrame, max_terms: int = 500_000) -> Callable[[Co
             expr = F.when(term.isin(*by_category[category]), F.lit(category)).otherwise(expr)
         return expr
 
+    heads = sorted({term[:size] for terms in by_category.values() for term in terms for size in (1, 2)})
+    lookup.may_start = lambda token: F.substring(token, 1, 2).isin(heads)
     return lookup
 
 
@@ -215,7 +219,8 @@ def with_row_matches(df: DataFrame, tokens_col: str, lookup: Callable[[Column],
     ``out_col`` is ``array<struct<pos, n_tokens, term, category>>`` with the
     same matches as :func:`phrase_matches` for one list, without a join or
     shuffle, so it can run inside a stream before a stateful aggregation.
-    ``lookup`` comes from :func:`lexicon_lookup`.
+    ``lookup`` comes from :func:`lexicon_lookup`; only tokens that can begin a
+    term are looked at with those after them.
     """
 
     def matches_of(norm: Column) -> Column:
@@ -243,7 +248,7 @@ def with_row_matches(df: DataFrame, tokens_col: str, lookup: Callable[[Column],
             return F.try_element_at(F.filter(labelled, lambda c: c["category"].isNotNull()), F.lit(1))
 
         starts = F.filter(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))),
-                          lambda i: (i < size) & (F.element_at(norm, i + 1) != ""))
+                          lambda i: (i < size) & lookup.may_start(F.get(norm, i)))
         return F.filter(F.transform(starts, best_at), lambda m: m.isNotNull())
 
     norm = F.transform(F.col(tokens_col), normalize_term)

@@ -30,11 +30,12 @@ def hourly_category_counts(articles: DataFrame, lookup) -> DataFrame:
         rule_tokens(F.col("content")).alias("tokens"),
     )
     matched = with_row_matches(rows, "tokens", lookup).select("window_start", "matches")
+    # The outer form keeps Spark from matching every row twice, first to see whether it has matches.
     per_row = matched.select(
         "window_start",
         "matches",
-        F.explode(F.array_distinct(F.transform("matches", lambda m: m["category"]))).alias("category"),
-    ).select(
+        F.explode_outer(F.array_distinct(F.transform("matches", lambda m: m["category"]))).alias("category"),
+    ).where(F.col("category").isNotNull()).select(
         "window_start",
         "category",
         F.size(F.filter("matches", lambda m: m["category"] == F.col("category"))).alias("n"),
