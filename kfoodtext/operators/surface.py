@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from kfoodtext.functions.text import normalize_term, strip_unicode_space
 from kfoodtext.operators.lexicon import build_lexicon, matchable
-from kfoodtext.session import ship_library_by_value
+from kfoodtext.session import ship_library_by_value, work_root
 
 _WORD_RUN = re.compile("[가-힣A-Za-z]+")
 _FRAME_ROWS = 20_000  # found words are handed on once there are so many
@@ -112,19 +112,24 @@ def misspelt_terms(tagged: DataFrame, lexicon: DataFrame, least_units: int = 4,
     one letter is inserted, missing or replaced. Two strings differ by a
     replaced letter if they agree when the same place is left out of both, and
     by a missing one if the shorter is the longer without some letter, so plain
-    joins on the strings that are left find all pairs. Output: ``token, term,
+    joins on the strings that are left find all pairs. Texts are read once, and
+    the counts of their words are kept for all joins. Output: ``token, term,
     category, n_uids`` (articles with the word) and ``n_term_uids`` (articles
     with the term as a token).
     """
     ship_library_by_value()
-    element = F.explode("tags").alias("t")
-    tokens = tagged.select("uid", element).select("uid", "t.token", F.col("t.tag").isin(*word_tags).alias("is_word"))
+    work_root(tagged.sparkSession)  # makes sure a checkpoint folder is set
+    # The outer form keeps Spark from testing the lists for elements first, which would tag every text twice.
+    elements = tagged.select("uid", F.explode_outer("tags").alias("t")).where(F.col("t.token").isNotNull())
+    tokens = elements.select("uid", "t.token", F.col("t.tag").isin(*word_tags).alias("is_word"))
     per_uid = tokens.groupBy("token", "uid").agg(F.max("is_word").alias("is_word"))
-    used = per_uid.groupBy("token").agg(F.count_if("is_word").alias("n_uids"), F.count(F.lit(1)).alias("n_any"))
+    used = per_uid.groupBy("token").agg(F.count_if("is_word").alias("n_uids"), F.count(F.lit(1)).alias("n_any")).checkpoint()
     terms = matchable(lexicon)
-    words = used.where("n_uids > 0").join(terms, F.col("token") == F.col("term"), "left_anti").select(
+    # Longer words are more than one letter away from every term; a word has as many ways to leave one out as letters.
+    longest = terms.select(decomposed("term").alias("units")).agg(F.coalesce(F.max(F.length("units")), F.lit(0))).first()[0]
+    words = used.where((F.col("n_uids") > 0) & (F.length("token") <= longest + 1)).join(terms, F.col("token") == F.col("term"), "left_anti").select(
         "token", F.col("n_any").alias("n_uids"), decomposed("token").alias("units")
-    )
+    ).where(F.length("units") <= longest + 1)
     near = terms.select("term", "category", decomposed("term").alias("term_units")).where(F.length("term_units") >= least_units)
     shorter = near.select("*", F.explode(one_left_out(F.col("term_units"))).alias("cut")).select("*", "cut.*").drop("cut")
     cuts = words.select("*", F.explode(one_left_out(F.col("units"))).alias("cut")).select("*", "cut.*").drop("cut")

@@ -91,3 +91,12 @@ def test_many_found_words_are_handed_on_in_parts(spark, monkeypatch):
     articles = spark.createDataFrame([(str(i), "김치국 김치") for i in range(5)], "uid string, content string").coalesce(1)
     entries = spark.createDataFrame([(1, "dish", "김치")], "ordinal int, category string, word string")
     assert surface.terms_in_text(articles, entries).count() == 10
+
+
+def test_a_very_long_word_is_no_slip(spark):
+    tags = [("u", [("김치지", "NNG"), ("a" * 100_000, "SL")])]
+    tagged = spark.createDataFrame(tags, "uid string, tags array<struct<token:string,tag:string>>")
+    lexicon = spark.createDataFrame([("김치", "dish")], "term string, category string")
+    assert misspelt_terms(tagged, lexicon).collect() == []
+    lexicon = spark.createDataFrame([("김치자", "dish")], "term string, category string")
+    assert [r.token for r in misspelt_terms(tagged, lexicon).collect()] == ["김치지"]
