@@ -95,16 +95,19 @@ def tag_texts_with_model(texts: DataFrame, model: DataFrame) -> DataFrame:
     """Tag ``uid, content`` rows with the lookup model: ``uid, tags`` per distinct (uid, content).
 
     Bodies are tokenised by the built-in rules. Their tokens are joined to the
-    model and put back in order under a hash of uid and body, so bodies
-    themselves are never shuffled. A null body and an empty one are two bodies;
-    both get an empty list.
+    model and put back in order under a 128-bit hash of uid and body, so bodies
+    themselves are never shuffled, and the uid goes with the first token only.
+    A null body and an empty one are two bodies; both get an empty list.
     """
     body = F.coalesce(F.concat(F.lit("text:"), F.col("content")), F.lit("null"))
-    keyed = texts.select(
-        "uid", F.sha2(body, 256).alias("body"), F.posexplode_outer(rule_tokens(F.col("content"))).alias("pos", "token")
+    row = F.unhex(F.substring(F.sha2(F.to_json(F.struct("uid", body.alias("body"))), 256), 1, 32))
+    keyed = texts.select("uid", row.alias("row"), F.posexplode_outer(rule_tokens(F.col("content"))).alias("pos", "token")).select(
+        F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("uid")).alias("uid"), "row", "pos", "token"
     )
     element = F.when(F.col("pos").isNotNull(), F.struct("pos", "token", "tag"))
-    lists = apply_lookup_tagger(keyed, model).groupBy("uid", "body").agg(F.array_sort(F.collect_set(element)).alias("found"))
+    lists = apply_lookup_tagger(keyed, model).groupBy("row").agg(
+        F.max("uid").alias("uid"), F.array_sort(F.collect_set(element)).alias("found")
+    )
     tags = F.transform("found", lambda e: F.struct(e["token"].alias("token"), e["tag"].alias("tag")))
     return lists.select("uid", tags.cast(TAG_LIST).alias("tags"))
 
