@@ -28,10 +28,14 @@ def distinct_tag_lists(tagged: DataFrame) -> DataFrame:
 
 
 def tag_elements(tagged: DataFrame) -> DataFrame:
-    """One row per list element: ``uid, pos`` (0-based), ``token``, ``tag``."""
+    """One row per list element: ``uid, pos`` (0-based), ``token``, ``tag``.
+
+    The outer form keeps Spark from testing the lists for elements first, which
+    would compute lists that are not stored, as a tagger's, twice.
+    """
     return tagged.select(
-        "uid", F.posexplode("tags").alias("pos", "element")
-    ).select(
+        "uid", F.posexplode_outer("tags").alias("pos", "element")
+    ).where(F.col("pos").isNotNull()).select(
         "uid",
         F.col("pos").cast("int").alias("pos"),
         F.col("element.token").alias("token"),
