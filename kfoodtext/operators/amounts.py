@@ -32,7 +32,8 @@ def amounts_in_text(bodies: DataFrame) -> DataFrame:
         tokens = F.when(is_amount, F.regexp_count(item, F.lit(TOKEN_PATTERN))).otherwise(1)
         return F.struct((so_far["pos"] + tokens).alias("pos"), F.coalesce(found, so_far["found"]).alias("found"))
 
-    found = bodies.select("body", F.explode(F.aggregate(items, start, read)["found"]).alias("a")).select("body", "a.*")
+    # The outer form keeps Spark from reading every text twice, first to see whether it has amounts.
+    found = bodies.select("body", F.explode_outer(F.aggregate(items, start, read)["found"]).alias("a")).select("body", "a.*")
     number = F.regexp_replace(F.regexp_extract("amount", f"^{NUMBER_RUN}", 0), ",", "")
     return found.select(
         "body", "pos", number.try_cast("double").alias("value"), F.regexp_extract("amount", f"{_UNIT}(?:/{_UNIT})?\\z", 0).alias("unit")

@@ -109,29 +109,21 @@ def candidate_spans(df: DataFrame, tokens_col: str, max_tokens: int = DEFAULT_MA
     """Every span of 1 to ``max_tokens`` adjacent tokens whose first and last
     tokens keep a character when normalised, as rows ``keep..., pos, n_tokens, text``.
 
-    Spans are built inside each row from one normalised copy of its tokens, so
-    a row's array is never copied once per token.
+    Each token becomes a row with the tokens that follow it, and its spans are
+    joined from those, so a row's array is never copied once per token.
     """
-    norm = F.transform(F.col(tokens_col), normalize_term)
-    staged = df.select(*keep, norm.alias("_norm"))
-    size = F.size("_norm")
-    starts = F.filter(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0))), lambda i: i < size)
-
-    def spans_at(i):
-        lengths = F.sequence(F.lit(1), F.least(F.lit(max_tokens), size - i))
-        return F.transform(
-            lengths,
-            lambda n: F.struct(
-                i.cast("int").alias("pos"),
-                n.cast("int").alias("n_tokens"),
-                F.array_join(F.slice("_norm", i + 1, n), "").alias("text"),
-                (F.element_at("_norm", i + n) != "").alias("ends_ok"),
-            ),
-        )
-
-    starts_ok = F.filter(starts, lambda i: F.element_at("_norm", i + 1) != "")
-    spans = F.flatten(F.transform(starts_ok, spans_at))
-    return staged.select(*keep, F.inline(F.filter(spans, lambda s: s["ends_ok"]))).drop("ends_ok")
+    staged = df.select(*keep, F.transform(F.col(tokens_col), normalize_term).alias("_norm"))
+    ahead = [F.slice("_norm", k + 1, F.greatest(F.size("_norm"), F.lit(0))).alias(f"t{k}") for k in range(max_tokens)]
+    # The outer form keeps Spark from testing the array for rows first, which would normalise every token twice.
+    rows = staged.select(*keep, F.posexplode_outer(F.arrays_zip(*ahead)).alias("pos", "_near")).where(F.col("_near.t0") != "")
+    near = [F.col(f"_near.t{k}") for k in range(max_tokens)]
+    spans = [
+        F.when(near[n - 1] != "", F.struct(F.lit(n).alias("n_tokens"), F.concat_ws("", *near[:n]).alias("text")))
+        for n in range(1, max_tokens + 1)
+    ]
+    return rows.select(*keep, "pos", F.explode(F.array(*spans)).alias("_span")).where(F.col("_span").isNotNull()).select(
+        *keep, "pos", "_span.n_tokens", "_span.text"
+    )
 
 
 def longest_matches(candidates: DataFrame, lexicon: DataFrame, key: tuple[str, ...] = ("uid",)) -> DataFrame:

@@ -7,6 +7,14 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from kfoodtext.functions.tagging import rule_tokens
+from kfoodtext.operators.amounts import amounts_in_text
+from kfoodtext.operators.lexicon import build_lexicon, candidate_spans, lexicon_lookup
+from kfoodtext.operators.tagging import tag_articles
+from kfoodtext.sources.tagged import tag_elements
+from kfoodtext.streaming.mentions import hourly_category_counts
 from kfoodtext.operators.sequences import token_chunks, token_lookahead
 from kfoodtext.operators.words import text_word_count, word_count, word_count_report
 from kfoodtext.plans import ingest
@@ -62,3 +70,17 @@ def test_chunks_rebuild_lists(spark, lists, n):
         assert rebuilt.get(f"u{i}", []) == [str(t) for t in items]
     windows = token_lookahead(df, n).count()
     assert windows == sum(max(len(items) - n + 1, 0) for items in lists)
+
+
+def _times_tokenised(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("{2,}?)")  # the pattern that detaches particles
+
+
+def test_texts_are_tokenised_once(spark):
+    articles = spark.createDataFrame([("u", "김치 x", None)], "uid string, content string, datetime timestamp")
+    entries = spark.createDataFrame([(1, "food", "김치")], "ordinal int, category string, word string")
+    assert _times_tokenised(tag_elements(tag_articles(articles))) == 1
+    assert _times_tokenised(hourly_category_counts(articles, lexicon_lookup(build_lexicon(entries)))) == 1
+    assert _times_tokenised(amounts_in_text(articles.select(F.col("uid").alias("body"), "content"))) == 1
+    tokens = articles.select("uid", rule_tokens(F.col("content")).alias("tokens"))
+    assert _times_tokenised(candidate_spans(tokens, "tokens")) == 1
