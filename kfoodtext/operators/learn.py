@@ -101,7 +101,9 @@ def tag_texts_with_model(texts: DataFrame, model: DataFrame) -> DataFrame:
     """
     body = F.coalesce(F.concat(F.lit("text:"), F.col("content")), F.lit("null"))
     row = F.unhex(F.substring(F.sha2(F.to_json(F.struct("uid", body.alias("body"))), 256), 1, 32))
-    keyed = texts.select("uid", row.alias("row"), F.posexplode_outer(rule_tokens(F.col("content"))).alias("pos", "token")).select(
+    # The hash is taken before the tokens are listed, so once for each text and not for each token.
+    hashed = texts.select("uid", "content", row.alias("row"))
+    keyed = hashed.select("uid", "row", F.posexplode_outer(rule_tokens(F.col("content"))).alias("pos", "token")).select(
         F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("uid")).alias("uid"), "row", "pos", "token"
     )
     element = F.when(F.col("pos").isNotNull(), F.struct("pos", "token", "tag"))
